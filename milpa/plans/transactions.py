@@ -144,3 +144,66 @@ def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
         FROM transacciones WHERE region IS NOT NULL
         GROUP BY to_date(ts), region ORDER BY dia, region"""
     return tx_ops.run_sql(spark, query, transacciones=load_transactions(spark, root))
+
+
+def transaction_report(spark: SparkSession, root: str, base: str | None = None,
+                       run_id: str | None = None) -> DataFrame:
+    """The batch report: four result tables saved as CSV under one run folder, with rows written.
+
+    ``alto_valor`` (10 largest sales above 200), ``regiones`` (sales by region), ``fraude`` (users
+    with more than 5 sales) and ``top_productos`` (5 best-selling products). The transactions are
+    read once and kept in memory (spilling to disk) for the four plans. The run folder defaults to
+    ``<checkpoint root>/transaction_report/<input folder name>``; rerunning it overwrites.
+    """
+    from milpa.session import checkpoint_root
+    from milpa.sources.sinks import write_results
+
+    base = base or f"{checkpoint_root(spark)}/transaction_report"
+    run_id = run_id or root.rstrip("/").split("/")[-1]
+    tx = load_transactions(spark, root).persist()
+    try:
+        written = write_results({
+            "alto_valor": tx_ops.top_transactions(tx, 200.0, 10),
+            "regiones": tx_ops.sales_by(tx, "region"),
+            "fraude": tx_ops.suspicious_users(tx, 5),
+            "top_productos": tx_ops.top_products(tx, 5),
+        }, base, run_id)
+    finally:
+        tx.unpersist()
+    return spark.createDataFrame(written, "result_name string, rows bigint, path string")
+
+
+LAB_QUERIES = {
+    "alto_valor": "SELECT txn_id, ts, user_id, product_id, amount, region FROM {v} WHERE amount > 200",
+    "ventas_region": """
+        SELECT region, count(*) AS num_transacciones,
+               CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE) AS total_ventas
+        FROM {v} WHERE region IS NOT NULL GROUP BY region""",
+    "ventas_segundo": """
+        SELECT date_format(ts, 'yyyy-MM-dd HH:mm:ss') AS event_time, region, count(*) AS num_transacciones
+        FROM {v} WHERE region IS NOT NULL
+        GROUP BY date_format(ts, 'yyyy-MM-dd HH:mm:ss'), region ORDER BY event_time, region LIMIT 20""",
+    "usuarios_sospechosos": """
+        SELECT user_id, count(*) AS num_transacciones FROM {v} WHERE user_id IS NOT NULL
+        GROUP BY user_id HAVING count(*) > 3""",
+    "kpis": "SELECT count(*) AS total_transacciones, min(ts) AS periodo_inicio, max(ts) AS periodo_fin FROM {v}",
+    "top_productos": """
+        SELECT product_id, count(*) AS ventas FROM {v} WHERE product_id IS NOT NULL
+        GROUP BY product_id ORDER BY ventas DESC, product_id LIMIT 3""",
+}
+
+
+def transaction_lab_report(spark: SparkSession, root: str, view: str = "transacciones") -> DataFrame:
+    """The six lab results answered by SQL over one named view, each counted.
+
+    The counts are one lazy union of six ``count(*)`` plans, so the whole report is a single job.
+    """
+    from pyspark.sql import functions as F
+
+    load_transactions(spark, root).createOrReplaceTempView(view)
+    parts = [spark.sql(q.format(v=view)).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("result_name"), "rows") for name, q in LAB_QUERIES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
