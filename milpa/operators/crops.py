@@ -48,3 +48,46 @@ SELECT plot_id, season, missing_features::INTEGER AS missing_features,
        CASE WHEN missing_features > 0 THEN 'reject' WHEN tch IS NULL THEN 'score' ELSE 'train' END
        AS status
 FROM m"""
+
+CLEAN_PLOTS_SQL = """
+WITH p AS (
+  SELECT DISTINCT plot_id, farm_id, season, lluvia_mm,
+         CASE WHEN humedad_suelo = -999 THEN NULL ELSE humedad_suelo END AS humedad_suelo,
+         fertilizacion, horas_sol, costo_insumos, mano_obra, tch
+  FROM crop_plots),
+long AS (
+  SELECT v.variable, v.o, v.value FROM p,
+  (VALUES ('lluvia_mm', 0, p.lluvia_mm), ('humedad_suelo', 1, p.humedad_suelo),
+          ('fertilizacion', 2, p.fertilizacion), ('horas_sol', 3, p.horas_sol),
+          ('costo_insumos', 4, p.costo_insumos), ('mano_obra', 5, p.mano_obra), ('tch', 6, p.tch))
+   v(variable, o, value)
+  WHERE v.value IS NOT NULL)
+"""
+
+PLOT_PROFILE_SQL = CLEAN_PLOTS_SQL + """
+SELECT variable, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3, max(value) AS max
+FROM long GROUP BY variable, o ORDER BY o"""
+
+FEATURE_BASELINE_SQL = CLEAN_PLOTS_SQL + """
+SELECT variable, quantile_cont(value, 0.5) AS median, min(value) AS min, max(value) AS max
+FROM long WHERE variable <> 'tch' GROUP BY variable, o ORDER BY o"""
+
+FEATURE_HISTOGRAMS_SQL = CLEAN_PLOTS_SQL + """
+, b AS (SELECT variable, o, min(value) AS lo, max(value) AS hi, (max(value) - min(value)) / 18.0 AS w
+        FROM long GROUP BY variable, o)
+, c AS (SELECT l.variable,
+               CASE WHEN b.w > 0 THEN least(floor((l.value - b.lo) / b.w) + 1, 18) ELSE 18 END::INTEGER AS bin,
+               count(*) AS n
+        FROM long l JOIN b USING (variable) GROUP BY 1, 2)
+SELECT b.variable, g.bin::INTEGER AS bin, b.lo + (g.bin - 1) * b.w AS bin_low, b.lo + g.bin * b.w AS bin_high,
+       coalesce(c.n, 0)::BIGINT AS count
+FROM b CROSS JOIN range(1, 19) g(bin) LEFT JOIN c ON c.variable = b.variable AND c.bin = g.bin
+ORDER BY b.o, g.bin"""
+
+SCENARIO_GRID_SQL = CLEAN_PLOTS_SQL + """
+, m AS (SELECT quantile_cont(value, 0.5) AS lluvia_mm FROM long WHERE variable = 'lluvia_mm')
+SELECT CASE WHEN f.i = 16 THEN 280.0 ELSE f.i * 10.0 + 120.0 END AS fertilizacion,
+       CASE WHEN h.i = 16 THEN 11.0 ELSE h.i * 0.3125 + 6.0 END AS horas_sol, m.lluvia_mm
+FROM range(17) f(i), range(17) h(i), m ORDER BY 1, 2"""
