@@ -24,6 +24,8 @@ from milpa.functions.columns import round_metric, weighted_sum
 LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 # Top bits of the 64-bit key hash that make the first level of the exact split.
 _SPLIT_BUCKET_BITS = 16
+# Training rows per partition for forests (six doubles and a label: tens of megabytes).
+_FOREST_ROWS_PER_PARTITION = 200_000
 
 
 def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
@@ -112,8 +114,14 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
                                    numTrees=int(trees), maxDepth=int(max_depth), seed=int(seed),
-                                   featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True)
-    rows = train.dropna(subset=list(features) + [label]).persist()
+                                   featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
+                                   maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
+    rows = train.dropna(subset=list(features) + [label])
+    # Tree training makes one pass over the rows per level; size partitions by rows, not by the
+    # upstream shuffle, so small inputs are not spread over many near-empty tasks.
+    n = rows.count()
+    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / _FOREST_ROWS_PER_PARTITION)))
+    rows = rows.repartition(parts).persist()
     try:
         return Pipeline(stages=[assembler, forest]).fit(rows)
     finally:
