@@ -20,32 +20,32 @@ def high_value_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Sales above the fixed outlier cut of 400."""
-    return tx_ops.amount_outliers(load_transactions(spark, root), 400.0)
+    return tx_ops.amount_outliers(load_transactions(spark, root, ("ts", "user_id", "amount", "region")), 400.0)
 
 
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per region: count, exact total, average, minimum and maximum; largest total first."""
-    return tx_ops.sales_by(load_transactions(spark, root), "region")
+    return tx_ops.sales_by(load_transactions(spark, root, ("amount", "region")), "region")
 
 
 def sales_per_second(spark: SparkSession, root: str) -> DataFrame:
     """Per (second, region) count, total and average; the earliest 20 groups."""
-    return tx_ops.sales_per_second(load_transactions(spark, root), 20)
+    return tx_ops.sales_per_second(load_transactions(spark, root, ("ts", "amount", "region")), 20)
 
 
 def suspicious_users(spark: SparkSession, root: str) -> DataFrame:
     """Users with more than 3 sales over all history."""
-    return tx_ops.suspicious_users(load_transactions(spark, root), 3)
+    return tx_ops.suspicious_users(load_transactions(spark, root, ("ts", "user_id", "amount")), 3)
 
 
 def global_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row of overall sales figures."""
-    return tx_ops.kpis(load_transactions(spark, root))
+    return tx_ops.kpis(load_transactions(spark, root, ("ts", "amount")))
 
 
 def recent_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Overall figures over the last 60 seconds of event time."""
-    return tx_ops.recent_kpis(load_transactions(spark, root), "60 seconds")
+    return tx_ops.recent_kpis(load_transactions(spark, root, ("ts", "amount")), "60 seconds")
 
 
 def top_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -55,17 +55,17 @@ def top_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The 5 products with the most sales."""
-    return tx_ops.top_products(load_transactions(spark, root), 5)
+    return tx_ops.top_products(load_transactions(spark, root, ("product_id", "amount")), 5)
 
 
 def top_users_by_spend(spark: SparkSession, root: str) -> DataFrame:
     """The 5 users with the largest total spend."""
-    return tx_ops.top_users(load_transactions(spark, root), 5, by="spend")
+    return tx_ops.top_users(load_transactions(spark, root, ("user_id", "amount")), 5, by="spend")
 
 
 def top_users_by_activity(spark: SparkSession, root: str) -> DataFrame:
     """The 5 users with the most sales."""
-    return tx_ops.top_users(load_transactions(spark, root), 5, by="activity")
+    return tx_ops.top_users(load_transactions(spark, root, ("user_id", "amount")), 5, by="activity")
 
 
 def latest_transactions_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -80,57 +80,57 @@ def processing_time_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of sale amounts."""
-    return profiling.describe(load_transactions(spark, root), ["amount"]).drop("variable")
+    return profiling.describe(load_transactions(spark, root, ("amount",)), ["amount"]).drop("variable")
 
 
 def amount_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Sale amounts in 18 equal-width bins."""
-    return profiling.histogram(load_transactions(spark, root), ["amount"], 18).drop("variable")
+    return profiling.histogram(load_transactions(spark, root, ("amount",)), ["amount"], 18).drop("variable")
 
 
 def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate amount percentiles per region."""
-    return tx_ops.amount_quantiles_approx(load_transactions(spark, root))
+    return tx_ops.amount_quantiles_approx(load_transactions(spark, root, ("amount", "region")))
 
 
 def distinct_users_by_region_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct buyers per region."""
-    return tx_ops.distinct_users_approx(load_transactions(spark, root), "region")
+    return tx_ops.distinct_users_approx(load_transactions(spark, root, ("user_id", "region")), "region")
 
 
 def product_region_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of the 20 best-selling products by region."""
-    return tx_ops.product_region_pivot(load_transactions(spark, root), 20)
+    return tx_ops.product_region_pivot(load_transactions(spark, root, ("product_id", "amount", "region")), 20)
 
 
 def tumbling_window_sales(spark: SparkSession, root: str) -> DataFrame:
     """Regional sales in 10-second tumbling windows."""
-    return windows.tumbling_sales(load_transactions(spark, root), "10 seconds")
+    return windows.tumbling_sales(load_transactions(spark, root, ("ts", "amount", "region")), "10 seconds")
 
 
 def sliding_window_sales(spark: SparkSession, root: str) -> DataFrame:
     """Regional sales in 30-second windows sliding by 10 seconds."""
-    return windows.sliding_sales(load_transactions(spark, root), "30 seconds", "10 seconds")
+    return windows.sliding_sales(load_transactions(spark, root, ("ts", "amount", "region")), "30 seconds", "10 seconds")
 
 
 def session_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per-user sessions closed by 5 minutes without a sale."""
-    return windows.sessions(load_transactions(spark, root), "5 minutes")
+    return windows.sessions(load_transactions(spark, root, ("ts", "user_id", "amount")), "5 minutes")
 
 
 def burst_detection(spark: SparkSession, root: str) -> DataFrame:
     """Users with more than 3 sales in one 30-second window."""
-    return windows.burst_users(load_transactions(spark, root), "30 seconds", 3)
+    return windows.burst_users(load_transactions(spark, root, ("ts", "user_id", "amount")), "30 seconds", 3)
 
 
 def region_peak_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the 10-second window with the highest revenue."""
-    return windows.peak_windows(windows.tumbling_sales(load_transactions(spark, root), "10 seconds"))
+    return windows.peak_windows(windows.tumbling_sales(load_transactions(spark, root, ("ts", "amount", "region")), "10 seconds"))
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per user: volume, spend, active span, sessions and peak 30-second burst."""
-    return windows.user_activity(load_transactions(spark, root))
+    return windows.user_activity(load_transactions(spark, root, ("ts", "user_id", "amount")))
 
 
 def sql_over_view(spark: SparkSession, root: str) -> DataFrame:

@@ -29,24 +29,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def normalise_transactions(raw: DataFrame) -> DataFrame:
+def normalise_transactions(raw: DataFrame, columns=TXN_COLUMNS[1:]) -> DataFrame:
     """One row per ``txn_id`` with the canonical region; nothing is dropped for nulls or odd amounts.
 
-    Copies of a sale are identical rows, so keeping any one of them is exact.
+    Copies of a sale are identical rows, so the distinct rows of ``txn_id`` plus the requested
+    ``columns`` are exactly one row per sale. Asking only for the columns a query uses keeps the
+    deduplication a hash aggregation over a narrow row (copies land a few rows apart, so most of
+    them already collapse in the map-side partial aggregation) instead of a sort of the full rows.
     """
-    return (raw.dropDuplicates(["txn_id"])
-            .select("txn_id", "ts", "user_id", "product_id", "amount",
-                    canonical_region("region").alias("region")))
+    wanted = [c for c in TXN_COLUMNS[1:] if c in columns]
+    cols = [canonical_region("region").alias("region") if c == "region" else F.col(c) for c in wanted]
+    return raw.select("txn_id", *cols).distinct()
 
 
-def load_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The landed transactions of ``root``, normalised (see :func:`normalise_transactions`)."""
-    return normalise_transactions(read_table(spark, root, "txn_events"))
+def load_transactions(spark: SparkSession, root: str, columns=TXN_COLUMNS[1:]) -> DataFrame:
+    """The landed transactions of ``root``, normalised (see :func:`normalise_transactions`).
+
+    ``columns`` narrows the result to the business columns a query needs (``txn_id`` is always kept).
+    """
+    return normalise_transactions(read_table(spark, root, "txn_events"), columns)
 
 
 def load_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed transactions with their landing time, one row per ``txn_id``."""
-    return read_table(spark, root, "txn_events").dropDuplicates(["txn_id"])
+    return read_table(spark, root, "txn_events").select("txn_id", "ts", "ingest_ts").distinct()
 
 
 def load_messages(spark: SparkSession, root: str) -> DataFrame:
