@@ -57,6 +57,19 @@ def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> Da
     return others.unionByName(in_cut).drop("_h", "_bucket", "_b", "_need")
 
 
+def select_features(df: DataFrame, label: str, features: Sequence[str] | None = None):
+    """Separate features from the label: returns ``(feature names, df with features then label)``.
+
+    Without ``features`` every numeric column other than the label is a feature.
+    """
+    if features is None:
+        numeric = ("double", "float", "int", "bigint", "smallint", "tinyint")
+        features = [f.name for f in df.schema.fields
+                    if f.name != label and f.dataType.simpleString().split("(")[0] in numeric + ("decimal",)]
+    features = list(features)
+    return features, df.select(*features, label)
+
+
 @dataclass
 class LinearModel:
     """A fitted least-squares model: ``label ~ intercept + sum(coefficient * feature)``."""
@@ -117,10 +130,11 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                    maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
     rows = train.dropna(subset=list(features) + [label])
-    # Tree training makes one pass over the rows per level; size partitions by rows, not by the
-    # upstream shuffle, so small inputs are not spread over many near-empty tasks.
+    # Tree training makes passes over the cached rows for every group of nodes; size partitions by
+    # rows (at least one per core), not by the upstream shuffle.
     n = rows.count()
-    parts = max(1, min(rows.rdd.getNumPartitions(), math.ceil(n / _FOREST_ROWS_PER_PARTITION)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, cores, math.ceil(n / _FOREST_ROWS_PER_PARTITION))
     rows = rows.repartition(parts).persist()
     try:
         return Pipeline(stages=[assembler, forest]).fit(rows)

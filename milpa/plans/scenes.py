@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,8 +149,15 @@ def scene_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     NDVI statistics, cover and the interpretation labels.
     """
     out = run_folder(spark, "scene_analysis_report")
-    pixels = _pixels(spark, root)
-    scenes = load_scenes(spark, root)
+    # The distinct pixels feed four writes; they are computed once and kept (spilling to disk).
+    pixels = _pixels(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _scene_report(spark, pixels, load_scenes(spark, root), out)
+    finally:
+        pixels.unpersist()
+
+
+def _scene_report(spark: SparkSession, pixels: DataFrame, scenes: DataFrame, out: str) -> DataFrame:
     veg = raster.with_vegetation(raster.with_ndvi(pixels))
     write_scene_summaries(build_summaries(pixels, scenes), f"{out}/summaries")
     (veg.select("scene_id", "px_row", "px_col", "ndvi").write.mode("overwrite")
