@@ -4,7 +4,8 @@ Pixels of one scene are spread over many tasks: repeated pixels are removed by a
 pixel's 64 x 64 tile, which splits even the largest scene into thousands of groups, and every per-scene
 figure is a grouped aggregation with map-side partial results, so a scene that holds a third of all
 pixels still costs each task one partial row. Per-scene tables that later steps need back at pixel
-level (band ranges, for instance) have one row per scene and are broadcast to the pixel scan.
+level (band ranges, for instance) have one row per scene; Spark broadcasts them when their measured
+size allows and shuffles otherwise.
 
 Band roles: ``band_1`` blue, ``band_2`` green, ``band_3`` red, ``band_4`` red edge, ``band_5`` near
 infrared, ``band_6`` the alpha mask (255 valid, 0 no-data).
@@ -76,7 +77,7 @@ def scene_metadata(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
              .agg((F.max("px_col") + 1).cast("bigint").alias("width"),
                   (F.max("px_row") + 1).cast("bigint").alias("height"),
                   F.count(F.lit(1)).alias("total_pixels")))
-    return (sizes.join(F.broadcast(scenes), "scene_id")
+    return (sizes.join(scenes, "scene_id")
             .select("scene_id", "input", "width", "height", "total_pixels",
                     F.col("n_bands").alias("bands"), "crs",
                     F.abs(F.col("transform")[1]).alias("resolution_m")))
@@ -184,8 +185,9 @@ def rgb_composite(pixels: DataFrame, red: str = RED, green: str = GREEN, blue: s
         scaled = F.floor(F.lit(255.0) * (v - lo).cast("double") / (hi - lo).cast("double"))
         return F.when(v.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(scaled.cast("int"))
 
-    # One row per scene: bounded by the scene catalogue, so it is broadcast to the pixels.
-    return (pixels.join(F.broadcast(ranges), "scene_id")
+    # One row per scene: Spark broadcasts it when its measured size is under the broadcast
+    # threshold (adaptive execution checks the real size at run time), else it shuffles.
+    return (pixels.join(ranges, "scene_id")
             .select("scene_id", "px_row", "px_col", stretch(red).alias("r"), stretch(green).alias("g"),
                     stretch(blue).alias("b")))
 
@@ -205,7 +207,7 @@ def cover_ranking(cover: DataFrame, stats: DataFrame, scenes: DataFrame) -> Data
     order = Window.orderBy(F.desc("vegetation_percent"))
     return (cover.select("scene_id", "vegetation_percent")
             .join(stats.select("scene_id", F.col("mean").alias("ndvi_mean")), "scene_id")
-            .join(F.broadcast(scenes.select("scene_id", "input", "captured_at")), "scene_id")
+            .join(scenes.select("scene_id", "input", "captured_at"), "scene_id")
             .select(F.rank().over(order).cast("int").alias("rank"), "scene_id", "input", "captured_at",
                     "vegetation_percent", "ndvi_mean")
             .orderBy("rank", "scene_id"))

@@ -113,7 +113,7 @@ def build_summaries(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     ndvi = F.struct("computed", "min", "max", "mean", "std", "veg_threshold", "vegetation_percent")
     return (meta.join(wide.select("scene_id", band_map.alias("band_stats")), "scene_id")
             .join(stats.join(cover, "scene_id").select("scene_id", ndvi.alias("ndvi")), "scene_id")
-            .join(F.broadcast(scenes.select("scene_id", "transform")), "scene_id")
+            .join(scenes.select("scene_id", "transform"), "scene_id")
             .select("scene_id", "input", "bands", "width", "height", "crs", "transform", "band_stats", "ndvi"))
 
 

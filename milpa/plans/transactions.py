@@ -173,22 +173,34 @@ def transaction_report(spark: SparkSession, root: str, base: str | None = None,
     return spark.createDataFrame(written, "result_name string, rows bigint, path string")
 
 
+_MONEY_SUM = "CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE)"
+_MONEY_AVG = f"{_MONEY_SUM} / nullif(count(amount), 0)"
+
+# The lab's six results, as SQL over the transactions view named by {v}.
 LAB_QUERIES = {
     "alto_valor": "SELECT txn_id, ts, user_id, product_id, amount, region FROM {v} WHERE amount > 200",
-    "ventas_region": """
-        SELECT region, count(*) AS num_transacciones,
-               CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE) AS total_ventas
-        FROM {v} WHERE region IS NOT NULL GROUP BY region""",
-    "ventas_segundo": """
-        SELECT date_format(ts, 'yyyy-MM-dd HH:mm:ss') AS event_time, region, count(*) AS num_transacciones
-        FROM {v} WHERE region IS NOT NULL
+    "ventas_region": f"""
+        SELECT region, count(*) AS num_transacciones, {_MONEY_SUM} AS total_ventas,
+               {_MONEY_AVG} AS promedio_venta, min(amount) AS min_venta, max(amount) AS max_venta
+        FROM {{v}} WHERE region IS NOT NULL GROUP BY region ORDER BY total_ventas DESC NULLS LAST, region""",
+    "ventas_segundo": f"""
+        SELECT date_format(ts, 'yyyy-MM-dd HH:mm:ss') AS event_time, region, count(*) AS num_transacciones,
+               {_MONEY_SUM} AS total_ventas, {_MONEY_AVG} AS promedio_venta
+        FROM {{v}} WHERE region IS NOT NULL
         GROUP BY date_format(ts, 'yyyy-MM-dd HH:mm:ss'), region ORDER BY event_time, region LIMIT 20""",
-    "usuarios_sospechosos": """
-        SELECT user_id, count(*) AS num_transacciones FROM {v} WHERE user_id IS NOT NULL
-        GROUP BY user_id HAVING count(*) > 3""",
-    "kpis": "SELECT count(*) AS total_transacciones, min(ts) AS periodo_inicio, max(ts) AS periodo_fin FROM {v}",
-    "top_productos": """
-        SELECT product_id, count(*) AS ventas FROM {v} WHERE product_id IS NOT NULL
+    "usuarios_sospechosos": f"""
+        SELECT user_id, count(*) AS num_transacciones, {_MONEY_SUM} AS total_amount,
+               {_MONEY_AVG} AS promedio_amount, min(ts) AS primera_transaccion, max(ts) AS ultima_transaccion
+        FROM {{v}} WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 3
+        ORDER BY num_transacciones DESC, user_id""",
+    "kpis": f"""
+        SELECT count(*) AS total_transacciones, {_MONEY_SUM} AS total_revenue, {_MONEY_AVG} AS avg_transaction,
+               min(amount) AS min_transaction, max(amount) AS max_transaction,
+               min(ts) AS periodo_inicio, max(ts) AS periodo_fin
+        FROM {{v}}""",
+    "top_productos": f"""
+        SELECT product_id, count(*) AS ventas, {_MONEY_SUM} AS revenue
+        FROM {{v}} WHERE product_id IS NOT NULL
         GROUP BY product_id ORDER BY ventas DESC, product_id LIMIT 3""",
 }
 

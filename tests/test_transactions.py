@@ -91,3 +91,37 @@ def test_sessions_survive_repartition(spark):
     a = windows.sessions(tx).collect()
     b = windows.sessions(tx.repartition(7, "txn_id")).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_lab_report_counts_each_result(spark):
+    root = data_root("sf0.01")
+    got = {r.result_name: r.rows for r in jobs.transaction_lab_report(spark, root).collect()}
+    tx = jobs.transactions_scan(spark, root)
+    assert got == {
+        "alto_valor": ops.high_value(tx).count(),
+        "ventas_region": ops.sales_by(tx).count(),
+        "ventas_segundo": ops.sales_per_second(tx, 20).count(),
+        "usuarios_sospechosos": ops.suspicious_users(tx, 3).count(),
+        "kpis": 1,
+        "top_productos": ops.top_products(tx, 3).count(),
+    }
+
+
+def test_report_round_trips_csv(spark, scratch_dir):
+    root = data_root("sf0.01")
+    first = {r.result_name: (r.rows, r.path) for r in jobs.transaction_report(spark, root, scratch_dir, "run").collect()}
+    again = {r.result_name: (r.rows, r.path) for r in jobs.transaction_report(spark, root, scratch_dir, "run").collect()}
+    assert first == again and set(first) == {"alto_valor", "regiones", "fraude", "top_productos"}
+    assert first["alto_valor"][0] == 10 and first["regiones"][0] == 5
+    back = spark.read.option("header", True).option("inferSchema", True).csv(first["regiones"][1])
+    expected = ops.sales_by(jobs.transactions_scan(spark, root))
+    assert sorted((r.region, r.num_transacciones) for r in back.collect()) == \
+        sorted((r.region, r.num_transacciones) for r in expected.collect())
+
+
+def test_user_activity_paths_agree(spark):
+    root = data_root("odd")
+    users = jobs.transactions_scan(spark, root).filter(F.col("user_id").isNotNull())
+    one_pass = windows.user_activity(users)
+    joined = windows._user_activity_joined(users, "5 minutes", "30 seconds")
+    assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, joined.select(*one_pass.columns).collect()))
