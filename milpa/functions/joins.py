@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The table is computed once and kept, its rows are counted, and only a proven-small table is
+    broadcast; a larger one is joined by a shuffle as usual.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -4,8 +4,8 @@ Pixels of one scene are spread over many tasks: repeated pixels are removed by a
 pixel's 64 x 64 tile, which splits even the largest scene into thousands of groups, and every per-scene
 figure is a grouped aggregation with map-side partial results, so a scene that holds a third of all
 pixels still costs each task one partial row. Per-scene tables that later steps need back at pixel
-level (band ranges, for instance) have one row per scene; Spark broadcasts them when their measured
-size allows and shuffles otherwise.
+level (band ranges, for instance) have one row per scene and are broadcast once their row count is
+known to be small.
 
 Band roles: ``band_1`` blue, ``band_2`` green, ``band_3`` red, ``band_4`` red edge, ``band_5`` near
 infrared, ``band_6`` the alpha mask (255 valid, 0 no-data).
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milpa.functions.joins import broadcast_if_small
+
 BANDS = tuple(f"band_{i}" for i in range(1, 7))
 RED, GREEN, BLUE, NIR, ALPHA = "band_3", "band_2", "band_1", "band_5", "band_6"
 TILE = 64
@@ -35,6 +37,8 @@ NDVI_CLASSES = (
 MEAN_LABELS = (("vegetacion dispersa", 0.3), ("vegetacion moderada", 0.5), ("vegetacion densa", None))
 STD_LABELS = (("baja variabilidad", 0.15), ("moderada variabilidad", 0.3), ("alta variabilidad", None))
 PIXEL_KEY = ("scene_id", "px_row", "px_col")
+# Largest per-scene table (one row per scene) that is broadcast to the pixels.
+MAX_BROADCAST_SCENES = 100_000
 
 
 def tile_columns() -> list:
@@ -185,9 +189,9 @@ def rgb_composite(pixels: DataFrame, red: str = RED, green: str = GREEN, blue: s
         scaled = F.floor(F.lit(255.0) * (v - lo).cast("double") / (hi - lo).cast("double"))
         return F.when(v.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(scaled.cast("int"))
 
-    # One row per scene: Spark broadcasts it when its measured size is under the broadcast
-    # threshold (adaptive execution checks the real size at run time), else it shuffles.
-    return (pixels.join(ranges, "scene_id")
+    # One row per scene: broadcast once its row count is known to be small, so the pixels are never
+    # shuffled by scene (one scene may hold a third of them).
+    return (pixels.join(broadcast_if_small(ranges, MAX_BROADCAST_SCENES), "scene_id")
             .select("scene_id", "px_row", "px_col", stretch(red).alias("r"), stretch(green).alias("g"),
                     stretch(blue).alias("b")))
 
