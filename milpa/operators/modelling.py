@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import round_metric, weighted_sum
+from milpa.session import parallelism
 
 LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 # Top bits of the 64-bit key hash that make the first level of the exact split.
@@ -133,7 +134,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
     # Tree training makes passes over the cached rows for every group of nodes; size partitions by
     # rows (at least one per core), not by the upstream shuffle.
     n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(rows.sparkSession)
     parts = max(1, cores, math.ceil(n / _FOREST_ROWS_PER_PARTITION))
     rows = rows.repartition(parts).persist()
     try:
