@@ -151,10 +151,18 @@ def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def processing_lag(landed: DataFrame) -> DataFrame:
-    """Event time, landing time and the landing delay in seconds (negative under clock skew)."""
-    lag = (F.unix_micros("ingest_ts") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
-    return landed.select("txn_id", "ts", "ingest_ts", lag.alias("lag_seconds"))
+def processing_lag(landed: DataFrame, processed_at: str | Column | None = "ingest_ts") -> DataFrame:
+    """Event time, processing time and the delay between them in seconds (negative under clock skew).
+
+    ``processed_at`` names the processing-time column (the landing time by default); ``None`` uses
+    the time the query runs.
+    """
+    if processed_at is None:
+        processed = F.current_timestamp()
+    else:
+        processed = F.col(processed_at) if isinstance(processed_at, str) else processed_at
+    lag = (F.unix_micros(processed) - F.unix_micros("ts")).cast("double") / F.lit(1e6)
+    return landed.select("txn_id", "ts", processed.alias("ingest_ts"), lag.alias("lag_seconds"))
 
 
 def amount_quantiles_approx(tx: DataFrame, probs=(0.01, 0.25, 0.5, 0.75, 0.99),
