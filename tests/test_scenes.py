@@ -70,3 +70,30 @@ def test_classes_add_up(spark):
     nonnull = (jobs.ndvi_per_pixel(spark, root).filter(F.col("ndvi").isNotNull())
                .groupBy("scene_id").agg(F.count("*").alias("n")))
     assert sorted(map(tuple, classes.collect())) == sorted(map(tuple, nonnull.collect()))
+
+
+def test_ndvi_quantiles_within_rank_error(spark):
+    root = data_root("sf0.01")
+    values = {}
+    for r in jobs.ndvi_per_pixel(spark, root).filter("ndvi IS NOT NULL").collect():
+        values.setdefault(r.scene_id, []).append(r.ndvi)
+    out = jobs.ndvi_quantiles_approx(spark, root).collect()
+    assert len(out) == 5 * len(values)
+    for r in out:
+        vs = sorted(values[r.scene_id])
+        n = len(vs)
+        lo = sum(1 for x in vs if x < r.ndvi)
+        hi = sum(1 for x in vs if x <= r.ndvi)
+        assert r.ndvi in vs and lo - 0.01 * n <= r.p * n <= hi + 0.01 * n
+
+
+def test_scene_report_matches_its_parts(spark):
+    root = data_root("odd")
+    report = {r.scene_id: r for r in jobs.scene_analysis_report(spark, root).collect()}
+    cover = {r.scene_id: r for r in jobs.vegetation_cover(spark, root).collect()}
+    words = {r.scene_id: r for r in jobs.scene_interpretation(spark, root).collect()}
+    assert set(report) == set(cover)
+    for k, r in report.items():
+        assert r.vegetated_pixels == cover[k].vegetated_pixels and r.total_pixels == cover[k].total_pixels
+        if k in words:
+            assert (r.mean_label, r.variability_label) == (words[k].mean_label, words[k].variability_label)

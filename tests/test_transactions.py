@@ -125,3 +125,34 @@ def test_user_activity_paths_agree(spark):
     one_pass = windows.user_activity(users)
     joined = windows._user_activity_joined(users, "5 minutes", "30 seconds")
     assert sorted(map(tuple, one_pass.collect())) == sorted(map(tuple, joined.select(*one_pass.columns).collect()))
+
+
+def _rank_ok(values, v, p):
+    values = sorted(values)
+    n = len(values)
+    lo = sum(1 for x in values if x < v)
+    hi = sum(1 for x in values if x <= v)
+    return v in values and (lo - 0.01 * n <= p * n <= hi + 0.01 * n)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_error(spark, scale):
+    root = data_root(scale)
+    tx = jobs.transactions_scan(spark, root).filter("amount IS NOT NULL AND region IS NOT NULL")
+    by_region = {}
+    for r in tx.select("region", "amount").collect():
+        by_region.setdefault(r.region, []).append(r.amount)
+    out = jobs.amount_quantiles_approx(spark, root).collect()
+    assert len(out) == 5 * len(by_region)
+    assert all(_rank_ok(by_region[r.region], r.amount, r.p) for r in out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_users_within_five_percent(spark, scale):
+    root = data_root(scale)
+    exact = {r.region: r.n for r in jobs.transactions_scan(spark, root)
+             .filter("region IS NOT NULL AND user_id IS NOT NULL")
+             .groupBy("region").agg(F.countDistinct("user_id").alias("n")).collect()}
+    got = {r.region: r.users_approx for r in jobs.distinct_users_by_region_approx(spark, root).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
