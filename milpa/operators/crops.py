@@ -32,6 +32,19 @@ def with_status(plots: DataFrame, status: str, features: Sequence[str] = CROP_FE
     return quality_check(plots, features).filter(F.col("status") == F.lit(status))
 
 
+def farm_season_yield(plots: DataFrame, label: str = CROP_LABEL) -> DataFrame:
+    """Per farm and season: plots, harvested plots and the mean, minimum and maximum yield.
+
+    A grouped aggregation with map-side partial results, so a farm holding many plots costs each
+    task one partial row.
+    """
+    y = F.col(label)
+    return (plots.groupBy("farm_id", "season")
+            .agg(F.count(F.lit(1)).alias("plots"), F.count(y).alias("harvested"),
+                 F.avg(y).alias("mean_tch"), F.min(y).alias("min_tch"), F.max(y).alias("max_tch"))
+            .orderBy("farm_id", "season"))
+
+
 PLOT_QUALITY_CHECK_SQL = """
 WITH p AS (
   SELECT DISTINCT plot_id, season, lluvia_mm,
@@ -91,3 +104,9 @@ SCENARIO_GRID_SQL = CLEAN_PLOTS_SQL + """
 SELECT CASE WHEN f.i = 16 THEN 280.0 ELSE f.i * 10.0 + 120.0 END AS fertilizacion,
        CASE WHEN h.i = 16 THEN 11.0 ELSE h.i * 0.3125 + 6.0 END AS horas_sol, m.lluvia_mm
 FROM range(17) f(i), range(17) h(i), m ORDER BY 1, 2"""
+
+FARM_SEASON_YIELD_SQL = """
+WITH p AS (SELECT DISTINCT plot_id, farm_id, season, tch FROM crop_plots)
+SELECT farm_id, season, count(*) AS plots, count(tch) AS harvested, avg(tch) AS mean_tch,
+       min(tch) AS min_tch, max(tch) AS max_tch
+FROM p GROUP BY farm_id, season ORDER BY farm_id, season"""

@@ -22,6 +22,11 @@ def plot_quality_check(spark: SparkSession, root: str) -> DataFrame:
     return crops.quality_check(load_plots(spark, root)).select("plot_id", "season", "missing_features", "status")
 
 
+def farm_season_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Plots, harvested plots and yield range per farm and season."""
+    return crops.farm_season_yield(load_plots(spark, root))
+
+
 def plot_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of every feature and the label."""
     return profiling.describe(load_plots(spark, root), PROFILE_COLUMNS)

@@ -17,6 +17,7 @@ CASES = [
     (jobs.feature_baseline, crop_ops.FEATURE_BASELINE_SQL, True),
     (jobs.feature_histograms, crop_ops.FEATURE_HISTOGRAMS_SQL, True),
     (jobs.scenario_grid, crop_ops.SCENARIO_GRID_SQL, True),
+    (jobs.farm_season_yield, crop_ops.FARM_SEASON_YIELD_SQL, True),
 ]
 
 
