@@ -52,9 +52,13 @@ def _complete(plots: DataFrame, cols) -> DataFrame:
     return plots.dropna(subset=list(cols))
 
 
+def _fit_on_all(plots: DataFrame) -> modelling.LinearModel:
+    return modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+
+
 def linear_model(spark: SparkSession, root: str) -> modelling.LinearModel:
     """The three-feature least-squares model fitted on every complete, labelled plot."""
-    return modelling.fit_linear(_complete(load_plots(spark, root), (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    return _fit_on_all(load_plots(spark, root))
 
 
 def linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +72,7 @@ def linear_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def linear_predict(spark: SparkSession, root: str) -> DataFrame:
     """Predicted yield of the plots not yet harvested."""
     plots = load_plots(spark, root)
-    model = modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    model = _fit_on_all(plots)
     pending = plots.filter(F.col(CROP_LABEL).isNull()).dropna(subset=list(LINEAR))
     return modelling.predict(model, pending).select("plot_id", "season", "tch_pred")
 
@@ -105,7 +109,7 @@ def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
 def feasible_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Scenarios within the budget, with predicted yield, cost and profit."""
     plots = load_plots(spark, root)
-    model = modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    model = _fit_on_all(plots)
     _, feasible = _scenarios(spark, plots, model)
     return (feasible.select("fertilizacion", "horas_sol", "tch_pred", "costo", "beneficio")
             .orderBy("fertilizacion", "horas_sol"))
@@ -114,7 +118,7 @@ def feasible_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def profit_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Profit matrix: fertiliser levels down, sun-hour levels across, infeasible cells empty."""
     plots = load_plots(spark, root)
-    model = modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    model = _fit_on_all(plots)
     full, feasible = _scenarios(spark, plots, model)
     return scenarios.profit_matrix(feasible, full, "fertilizacion", "horas_sol", 17)
 
@@ -122,14 +126,14 @@ def profit_pivot(spark: SparkSession, root: str) -> DataFrame:
 def top_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """The five most profitable feasible scenarios."""
     plots = load_plots(spark, root)
-    model = modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    model = _fit_on_all(plots)
     return scenarios.top_scenarios(_scenarios(spark, plots, model)[1])
 
 
 def best_scenario(spark: SparkSession, root: str) -> DataFrame:
     """The most profitable feasible scenario and the number of feasible ones."""
     plots = load_plots(spark, root)
-    model = modelling.fit_linear(_complete(plots, (*LINEAR, CROP_LABEL)), LINEAR, CROP_LABEL)
+    model = _fit_on_all(plots)
     return scenarios.best_scenario(_scenarios(spark, plots, model)[1])
 
 
