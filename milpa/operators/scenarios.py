@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from milpa.functions.columns import linspace
 from milpa.operators.modelling import predict
 
-# The decision axes of the reference study: 17 fertiliser levels and 17 sun-hour levels.
+# Default decision axes: 17 fertiliser levels (120-280 kg/ha) and 17 sun-hour levels (6-11 h).
 DEFAULT_AXES = {"fertilizacion": (120.0, 280.0, 17), "horas_sol": (6.0, 11.0, 17)}
-# Unit costs of the decisions, price per tonne and the budget of the reference study.
+# Default unit costs of the decisions, price per tonne of cane and budget per hectare.
 DEFAULT_UNIT_COSTS = {"fertilizacion": 2.0, "horas_sol": 30.0}
 DEFAULT_PRICE = 35.0
 DEFAULT_BUDGET = 1100.0
