@@ -178,6 +178,28 @@ def interpret(stats: DataFrame, cover: DataFrame, mean_labels=MEAN_LABELS, std_l
                     _label(F.col("std"), std_labels).alias("variability_label")))
 
 
+def scene_figures(veg_pixels: DataFrame, bands: Sequence[str] = (), threshold: float = VEG_THRESHOLD) -> DataFrame:
+    """Every per-scene figure in one aggregation over the pixels.
+
+    Size (``width``, ``height``), ``total_pixels``, NDVI ``computed``/``ndvi_min``/``ndvi_max``/
+    ``ndvi_mean``/``ndvi_std`` (population), ``vegetated_pixels``, ``vegetation_percent`` and, for each
+    of ``bands``, ``<band>__min/max/mean/std``. Reports that need several of these read the pixels once.
+    """
+    v = F.col("ndvi")
+    out = veg_pixels.groupBy("scene_id").agg(
+        (F.max("px_col") + 1).cast("bigint").alias("width"), (F.max("px_row") + 1).cast("bigint").alias("height"),
+        F.count(F.lit(1)).alias("total_pixels"), (F.count(v) > 0).alias("computed"),
+        F.min(v).alias("ndvi_min"), F.max(v).alias("ndvi_max"), F.avg(v).alias("ndvi_mean"),
+        F.stddev_pop(v).alias("ndvi_std"), F.count_if(F.col("vegetated")).alias("vegetated_pixels"),
+        *_band_aggs(bands))
+    return out.withColumns({
+        "vegetation_percent": F.lit(100.0) * F.col("vegetated_pixels") / F.col("total_pixels"),
+        "veg_threshold": F.lit(float(threshold)),
+        "mean_label": F.when(F.col("computed"), _label(F.col("ndvi_mean"), MEAN_LABELS)),
+        "variability_label": F.when(F.col("computed"), _label(F.col("ndvi_std"), STD_LABELS)),
+    })
+
+
 def rgb_composite(pixels: DataFrame, red: str = RED, green: str = GREEN, blue: str = BLUE) -> DataFrame:
     """True-colour composite: each band stretched per scene from its min-max to integers 0-255."""
     ranges = pixels.groupBy("scene_id").agg(

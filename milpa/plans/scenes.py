@@ -99,22 +99,23 @@ def pixel_quality_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_summaries(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
-    """One nested summary row per scene: metadata, band statistics map and NDVI block."""
+    """One nested summary row per scene: metadata, band statistics map and NDVI block.
+
+    All figures come from one aggregation over the pixels (:func:`raster.scene_figures`).
+    """
     veg = raster.with_vegetation(raster.with_ndvi(pixels))
-    meta = raster.scene_metadata(pixels, scenes)
-    wide = raster.band_stats_wide(pixels)
+    fig = raster.scene_figures(veg, raster.BANDS)
     band_map = F.map_from_arrays(
         F.array(*[F.lit(b) for b in raster.BANDS]),
         F.array(*[F.struct(F.col(f"{b}__min").alias("min"), F.col(f"{b}__max").alias("max"),
                            F.col(f"{b}__mean").alias("mean"), F.col(f"{b}__std").alias("std"))
                   for b in raster.BANDS]))
-    stats = raster.ndvi_stats(veg)
-    cover = raster.vegetation_cover(veg)
-    ndvi = F.struct("computed", "min", "max", "mean", "std", "veg_threshold", "vegetation_percent")
-    return (meta.join(wide.select("scene_id", band_map.alias("band_stats")), "scene_id")
-            .join(stats.join(cover, "scene_id").select("scene_id", ndvi.alias("ndvi")), "scene_id")
-            .join(scenes.select("scene_id", "transform"), "scene_id")
-            .select("scene_id", "input", "bands", "width", "height", "crs", "transform", "band_stats", "ndvi"))
+    ndvi = F.struct("computed", F.col("ndvi_min").alias("min"), F.col("ndvi_max").alias("max"),
+                    F.col("ndvi_mean").alias("mean"), F.col("ndvi_std").alias("std"), "veg_threshold",
+                    "vegetation_percent")
+    return (fig.join(scenes, "scene_id")
+            .select("scene_id", "input", F.col("n_bands").alias("bands"), "width", "height", "crs", "transform",
+                    band_map.alias("band_stats"), ndvi.alias("ndvi")))
 
 
 def scene_summary_json(spark: SparkSession, root: str) -> DataFrame:
@@ -165,16 +166,7 @@ def _scene_report(spark: SparkSession, pixels: DataFrame, scenes: DataFrame, out
     (veg.select("scene_id", "px_row", "px_col", "vegetated").write.mode("overwrite")
      .partitionBy("scene_id").parquet(f"{out}/vegetation_mask"))
     raster.rgb_composite(pixels).write.mode("overwrite").partitionBy("scene_id").parquet(f"{out}/rgb")
-    # The figures are read back from the written NDVI table instead of recomputing the pixels.
-    written = spark.read.parquet(f"{out}/ndvi")
-    veg_w = raster.with_vegetation(written)
-    meta = raster.scene_metadata(written, scenes).select("scene_id", "width", "height", "total_pixels")
-    stats = raster.ndvi_stats(veg_w)
-    cover = raster.vegetation_cover(veg_w)
-    words = raster.interpret(stats, cover).select("scene_id", "mean_label", "variability_label")
-    return (meta.join(stats.select("scene_id", F.col("mean").alias("ndvi_mean"), F.col("std").alias("ndvi_std")),
-                      "scene_id")
-            .join(cover.select("scene_id", "vegetated_pixels", "vegetation_percent"), "scene_id")
-            .join(words, "scene_id", "left")
-            .select("scene_id", "width", "height", "total_pixels", "ndvi_mean", "ndvi_std",
-                    "vegetated_pixels", "vegetation_percent", "mean_label", "variability_label"))
+    # The figures are read back from the written NDVI table in one aggregation.
+    fig = raster.scene_figures(raster.with_vegetation(spark.read.parquet(f"{out}/ndvi")))
+    return fig.select("scene_id", "width", "height", "total_pixels", "ndvi_mean", "ndvi_std",
+                      "vegetated_pixels", "vegetation_percent", "mean_label", "variability_label")
