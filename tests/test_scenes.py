@@ -97,3 +97,28 @@ def test_scene_report_matches_its_parts(spark):
         assert r.vegetated_pixels == cover[k].vegetated_pixels and r.total_pixels == cover[k].total_pixels
         if k in words:
             assert (r.mean_label, r.variability_label) == (words[k].mean_label, words[k].variability_label)
+
+
+def test_pretty_printed_and_broken_summaries(spark, scratch_dir):
+    import json
+    import os
+
+    from milpa.sources.summaries import read_scene_summaries
+
+    # A made-up summary document, pretty-printed, and a truncated one.
+    doc = {"scene_id": 7, "input": "scene_7.tif", "bands": 6, "width": 3, "height": 2, "crs": "EPSG:32618",
+           "transform": [1.0, 0.05, 0.0, 2.0, 0.0, -0.05],
+           "band_stats": {"band_1": {"min": 0.0, "max": 9.0, "mean": 4.5, "std": 1.0}},
+           "ndvi": {"computed": True, "min": -0.1, "max": 0.9, "mean": 0.4, "std": 0.2, "veg_threshold": 0.3,
+                    "vegetation_percent": 50.0}}
+    os.makedirs(f"{scratch_dir}/docs/a")
+    os.makedirs(f"{scratch_dir}/docs/b")
+    with open(f"{scratch_dir}/docs/a/good.json", "w") as fh:
+        fh.write(json.dumps(doc, indent=2))
+    with open(f"{scratch_dir}/docs/b/bad.json", "w") as fh:
+        fh.write(json.dumps(doc, indent=2)[:40])
+    rows = read_scene_summaries(spark, f"{scratch_dir}/docs").cache().collect()
+    good = [r for r in rows if r._corrupt_record is None]
+    bad = [r for r in rows if r._corrupt_record is not None]
+    assert len(good) == 1 and good[0].width == 3 and good[0].band_stats["band_1"].mean == 4.5
+    assert len(bad) == 1
