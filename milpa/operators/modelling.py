@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import round_metric, weighted_sum
-from milpa.session import parallelism
 
 LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 # Top bits of the 64-bit key hash that make the first level of the exact split.
 _SPLIT_BUCKET_BITS = 16
 # Training rows per partition for forests (six doubles and a label: tens of megabytes).
 _FOREST_ROWS_PER_PARTITION = 200_000
+# Memory for the split statistics a training task gathers per pass over its rows.
+_FOREST_AGGREGATE_MB = 128
 
 
 def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
@@ -129,13 +130,13 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
                                    numTrees=int(trees), maxDepth=int(max_depth), seed=int(seed),
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                   maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
+                                   maxMemoryInMB=_FOREST_AGGREGATE_MB, cacheNodeIds=True, checkpointInterval=10)
     rows = train.dropna(subset=list(features) + [label])
-    # Tree training makes passes over the cached rows for every group of nodes; size partitions by
-    # rows (at least one per core), not by the upstream shuffle.
+    # Tree training makes passes over the cached rows for every group of nodes, and each task holds
+    # split statistics of up to _FOREST_AGGREGATE_MB; size partitions by rows, not by the upstream
+    # shuffle, so small inputs do not multiply that memory across many near-empty tasks.
     n = rows.count()
-    cores = parallelism(rows.sparkSession)
-    parts = max(1, cores, math.ceil(n / _FOREST_ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(n / _FOREST_ROWS_PER_PARTITION))
     rows = rows.repartition(parts).persist()
     try:
         return Pipeline(stages=[assembler, forest]).fit(rows)
@@ -143,6 +144,17 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
         rows.unpersist()
 
 
+def sweep_trees(train: DataFrame, test: DataFrame, features: Sequence[str], label: str = "tch",
+                trees: Sequence[int] = (40, 120, 300), max_depth: int = 8, seed: int = 42) -> DataFrame:
+    """Held-out ``r2`` and ``mae`` of forests of each size in ``trees``, on one fixed split."""
+    out = None
+    for n in trees:
+        model = fit_forest(train, features, label, n, max_depth, seed)
+        row = metrics(predict(model, test), label).select(F.lit(int(n)).alias("trees"), "r2", "mae")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def predict(model, df: DataFrame, output: str = "tch_pred") -> DataFrame:
     """Score ``df`` with a :class:`LinearModel` or a fitted pipeline, adding column ``output``."""
     if isinstance(model, LinearModel):

@@ -223,16 +223,8 @@ def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
 def forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Held-out R² and MAE of forests of 40, 120 and 300 trees on one split."""
     _, split = _forest_split(spark, root)
-    rows = []
-    for trees in (40, 120, 300):
-        model = modelling.fit_forest(split.filter(~F.col("is_test")), CROP_FEATURES, CROP_LABEL,
-                                     trees, FOREST_DEPTH, 42)
-        m = modelling.metrics(modelling.predict(model, split.filter(F.col("is_test"))), CROP_LABEL)
-        rows.append(m.select(F.lit(trees).alias("trees"), "r2", "mae"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return modelling.sweep_trees(split.filter(~F.col("is_test")), split.filter(F.col("is_test")),
+                                 CROP_FEATURES, CROP_LABEL, (40, 120, 300), FOREST_DEPTH, 42)
 
 
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
