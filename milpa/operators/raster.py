@@ -370,6 +370,7 @@ SCENE_COVER_RANKING_SQL = NDVI_PIXELS_SQL + """
 , s AS (SELECT scene_id, avg(ndvi) AS ndvi_mean,
                100.0 * count(*) FILTER (WHERE ndvi > 0.3) / count(*) AS vegetation_percent
         FROM nd GROUP BY scene_id)
-SELECT (rank() OVER (ORDER BY vegetation_percent DESC))::INTEGER AS rank, s.scene_id, c.input, c.captured_at,
+SELECT (rank() OVER (ORDER BY vegetation_percent DESC))::INTEGER AS rank, s.scene_id, c.input,
+       c.captured_at AT TIME ZONE 'UTC' AS captured_at,
        vegetation_percent, ndvi_mean
 FROM s JOIN scenes c USING (scene_id) ORDER BY rank, scene_id"""

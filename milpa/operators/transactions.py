@@ -212,7 +212,7 @@ def run_sql(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
 
 NORMALISED_TRANSACTIONS_SQL = """
 WITH tx AS (
-  SELECT DISTINCT txn_id, ts, user_id, product_id, amount,
+  SELECT DISTINCT txn_id, ts AT TIME ZONE 'UTC' AS ts, user_id, product_id, amount,
          CASE lower(trim(region))
               WHEN 'norte' THEN 'Norte' WHEN 'sur' THEN 'Sur' WHEN 'este' THEN 'Este'
               WHEN 'oeste' THEN 'Oeste' WHEN 'centro' THEN 'Centro' END AS region
@@ -235,7 +235,7 @@ FROM tx WHERE region IS NOT NULL GROUP BY region
 ORDER BY total_ventas DESC NULLS LAST, region"""
 
 SALES_PER_SECOND_SQL = NORMALISED_TRANSACTIONS_SQL + """
-SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS event_time, region,
+SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS event_time, region,
        count(*) AS num_transacciones,
        sum(amount::DECIMAL(20,2))::DOUBLE AS total_ventas,
        sum(amount::DECIMAL(20,2))::DOUBLE / nullif(count(amount), 0) AS promedio_venta
@@ -267,7 +267,7 @@ SELECT count(*) AS total_transacciones,
 FROM tx, bound WHERE ts > as_of - INTERVAL 60 SECOND AND ts <= as_of"""
 
 TOP_TRANSACTIONS_SQL = NORMALISED_TRANSACTIONS_SQL + """
-SELECT txn_id, strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS event_time,
+SELECT txn_id, strftime(ts, '%Y-%m-%d %H:%M:%S') AS event_time,
        user_id, product_id, amount, region
 FROM tx WHERE amount > 200 ORDER BY amount DESC, txn_id LIMIT 10"""
 
@@ -292,7 +292,7 @@ LATEST_TRANSACTIONS_SQL = NORMALISED_TRANSACTIONS_SQL + """
 SELECT * FROM tx ORDER BY ts DESC, txn_id DESC LIMIT 10"""
 
 PROCESSING_TIME_LAG_SQL = """
-SELECT DISTINCT txn_id, ts, ingest_ts,
+SELECT DISTINCT txn_id, ts AT TIME ZONE 'UTC' AS ts, ingest_ts AT TIME ZONE 'UTC' AS ingest_ts,
        (epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS lag_seconds
 FROM txn_events"""
 
