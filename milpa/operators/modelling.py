@@ -20,14 +20,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import round_metric, weighted_sum
+from milpa.session import parallelism
 
 LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 # Top bits of the 64-bit key hash that make the first level of the exact split.
 _SPLIT_BUCKET_BITS = 16
 # Training rows per partition for forests (six doubles and a label: tens of megabytes).
 _FOREST_ROWS_PER_PARTITION = 200_000
-# Memory for the split statistics a training task gathers per pass over its rows.
-_FOREST_AGGREGATE_MB = 128
+_FOREST_MIN_ROWS_PER_PARTITION = 2_000
+
+
+def _memory_mb(text: str) -> int:
+    """Megabytes in a Spark memory setting such as ``'1g'``, ``'512m'`` or ``'2048'`` (MiB)."""
+    text = text.strip().lower()
+    scale = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text and text[-1] == "b":
+        text = text[:-1]
+    if text and text[-1] in scale:
+        return int(float(text[:-1]) * scale[text[-1]])
+    return int(float(text))
+
+
+def _split_statistics_mb(spark) -> int:
+    """Memory for the split statistics one training task gathers per pass: a quarter of the heap
+    shared by the tasks that run at once in one executor, between 16 and 256 MB."""
+    conf = spark.conf
+    local = conf.get("spark.master", "local").startswith("local")
+    heap = conf.get("spark.driver.memory", "1g") if local else conf.get("spark.executor.memory", "1g")
+    slots = parallelism(spark) if local else int(conf.get("spark.executor.cores", "1"))
+    return max(16, min(256, _memory_mb(heap) // (4 * max(1, slots))))
 
 
 def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
@@ -130,13 +151,15 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
                                    numTrees=int(trees), maxDepth=int(max_depth), seed=int(seed),
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                   maxMemoryInMB=_FOREST_AGGREGATE_MB, cacheNodeIds=True, checkpointInterval=10)
+                                   maxMemoryInMB=_split_statistics_mb(train.sparkSession), cacheNodeIds=True,
+                                   checkpointInterval=10)
     rows = train.dropna(subset=list(features) + [label])
-    # Tree training makes passes over the cached rows for every group of nodes, and each task holds
-    # split statistics of up to _FOREST_AGGREGATE_MB; size partitions by rows, not by the upstream
-    # shuffle, so small inputs do not multiply that memory across many near-empty tasks.
+    # Tree training makes passes over the cached rows for every group of nodes. Small inputs use
+    # one partition per core at most (and no tiny ones); large inputs keep about
+    # _FOREST_ROWS_PER_PARTITION rows per partition.
     n = rows.count()
-    parts = max(1, math.ceil(n / _FOREST_ROWS_PER_PARTITION))
+    parts = max(1, min(parallelism(rows.sparkSession), math.ceil(n / _FOREST_MIN_ROWS_PER_PARTITION)),
+                math.ceil(n / _FOREST_ROWS_PER_PARTITION))
     rows = rows.repartition(parts).persist()
     try:
         return Pipeline(stages=[assembler, forest]).fit(rows)
