@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.functions.columns import REGIONS, canonical_region, exact_sum, format_ts, ratio
+from milpa.functions.columns import REGIONS, exact_sum, format_ts, ratio
+from milpa.operators.profiling import approx_quantiles
 
 BUSINESS_COLUMNS = ("txn_id", "ts", "user_id", "product_id", "amount", "region")
 
@@ -168,13 +169,7 @@ def processing_lag(landed: DataFrame, processed_at: str | Column | None = "inges
 def amount_quantiles_approx(tx: DataFrame, probs=(0.01, 0.25, 0.5, 0.75, 0.99),
                             accuracy: int = 10000) -> DataFrame:
     """Approximate amount percentiles per region, from mergeable sketches (rank error 1/accuracy)."""
-    probs = [float(p) for p in probs]
-    q = F.percentile_approx("amount", probs, accuracy)
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), q.alias("amount"))
-    return (tx.filter(F.col("amount").isNotNull() & F.col("region").isNotNull())
-            .groupBy("region").agg(pairs.alias("_q"))
-            .select("region", F.explode("_q").alias("_e"))
-            .select("region", F.col("_e.p").alias("p"), F.col("_e.amount").alias("amount")))
+    return approx_quantiles(tx, "region", "amount", probs, accuracy)
 
 
 def distinct_users_approx(tx: DataFrame, key: str = "region", rsd: float = 0.01) -> DataFrame:
