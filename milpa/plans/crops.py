@@ -216,7 +216,8 @@ def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
     """Mean forest prediction over all complete plots on a 10 x 10 fertiliser and sun-hour grid."""
     plots, _, model = yield_forest(spark, root)
     complete = crops.quality_check(plots).filter(F.col("status").isin("train", "score")).select(*CROP_FEATURES)
-    baseline = profiling.baseline(plots, CROP_FEATURES)
+    # The grid spans the observed range of the plots being averaged over.
+    baseline = profiling.baseline(complete, CROP_FEATURES)
     return scenarios.partial_dependence(model, complete, baseline, ("fertilizacion", "horas_sol"), 10)
 
 
