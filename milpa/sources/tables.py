@@ -61,10 +61,13 @@ def load_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_plots(raw: DataFrame) -> DataFrame:
-    """One row per ``plot_id``, with the soil sensor code turned into a null."""
+    """One row per ``plot_id``, with the soil sensor code turned into a null.
+
+    Copies of a plot record are identical rows, so distinct rows are one per plot; the distinct is a
+    hash aggregation (keeping the first of each column would sort the rows instead).
+    """
     soil = F.col("humedad_suelo")
-    return (raw.dropDuplicates(["plot_id"])
-            .withColumn("humedad_suelo", F.when(soil != F.lit(SOIL_SENSOR_CODE), soil)))
+    return raw.distinct().withColumn("humedad_suelo", F.when(soil != F.lit(SOIL_SENSOR_CODE), soil))
 
 
 def load_plots(spark: SparkSession, root: str) -> DataFrame:
