@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from milpa.functions import canonical_region, format_ts, linspace, parse_ts, round_metric, weighted_sum
 from milpa.functions.joins import broadcast_if_small
