@@ -51,9 +51,13 @@ def _split_statistics_mb(spark) -> int:
     return max(16, min(256, _memory_mb(heap) // (4 * max(1, slots))))
 
 
-def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> DataFrame:
+def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42, exact: bool = True) -> DataFrame:
     """Add ``is_test`` so that exactly ``ceil(test_size * n)`` rows are held out.
 
+    With ``exact=False`` a row is held out when its seeded hash falls in the lowest ``test_size``
+    share of the hash range: the same rows for the same seed, no shuffle at all, and a test share
+    that is ``test_size`` only on average.
+
     Rows are ordered by a seeded 64-bit hash of ``key`` (ties by the key itself) and the first
     ``k`` are the test set, so the assignment depends only on the keys and the seed, never on
     partitioning or row order. The k-th row is found without a global sort: rows are counted per
@@ -61,6 +65,9 @@ def split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 42) -> Da
     bucket that holds the cut, and only the rows of that one bucket are ranked.
     """
     h = F.xxhash64(F.lit(int(seed)), F.col(key))
+    if not exact:
+        unit = (F.shiftright(h, 11).cast("double") + F.lit(float(2 ** 52))) / F.lit(float(2 ** 53))
+        return df.withColumn("is_test", unit < F.lit(float(test_size)))
     hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - _SPLIT_BUCKET_BITS))
     per_bucket = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
     running = per_bucket.withColumn(

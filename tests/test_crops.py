@@ -101,3 +101,23 @@ def test_best_scenario_under_known_model(spark):
 def test_profit_pivot_shape(spark):
     rows = jobs.profit_pivot(spark, data_root("sf0.01")).collect()
     assert len(rows) == 17 and len(rows[0]) == 18
+
+
+def test_approximate_split_needs_no_shuffle(spark):
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    out = modelling.split(df, "k", 0.3, 7, exact=False)
+    share = out.filter("is_test").count() / 20000
+    assert abs(share - 0.3) < 0.02
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_metrics_agree_with_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    root = data_root("sf0.01")
+    plots = jobs.load_plots(spark, root).dropna(subset=["lluvia_mm", "fertilizacion", "horas_sol", "tch"])
+    scored = modelling.predict(jobs.linear_model(spark, root), plots)
+    m = modelling.metrics(scored).first()
+    ev = RegressionEvaluator(labelCol="tch", predictionCol="tch_pred")
+    assert math.isclose(m.r2, ev.setMetricName("r2").evaluate(scored), rel_tol=1e-9)
+    assert math.isclose(m.mae, ev.setMetricName("mae").evaluate(scored), rel_tol=1e-9)
