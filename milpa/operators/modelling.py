@@ -193,6 +193,17 @@ def predict(model, df: DataFrame, output: str = "tch_pred") -> DataFrame:
     return scored.drop("_features").withColumnRenamed("prediction", output)
 
 
+def save_model(model: PipelineModel, path: str) -> str:
+    """Write a fitted pipeline to durable storage at ``path``, replacing what is there."""
+    model.write().overwrite().save(path)
+    return path
+
+
+def score_with(path: str, df: DataFrame, output: str = "tch_pred") -> DataFrame:
+    """Load the pipeline saved at ``path`` and score ``df`` with it."""
+    return predict(PipelineModel.load(path), df, output)
+
+
 def importance(model: PipelineModel, features: Sequence[str], spark, k: int | None = None) -> DataFrame:
     """Impurity-based importance per feature, summing to 1, largest first (ties by name)."""
     forest = model.stages[-1]

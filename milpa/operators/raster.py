@@ -112,9 +112,14 @@ def band_stats(pixels: DataFrame, bands: Sequence[str] = BANDS, valid_only: bool
     return wide.select("scene_id", long.alias("_b")).select("scene_id", "_b.*")
 
 
-def ndvi_stats(ndvi_pixels: DataFrame) -> DataFrame:
-    """Per scene: ``computed`` (some NDVI exists) and NDVI min, max, mean, population std."""
+def ndvi_stats(ndvi_pixels: DataFrame, valid_only: bool = False) -> DataFrame:
+    """Per scene: ``computed`` (some NDVI exists) and NDVI min, max, mean, population std.
+
+    With ``valid_only`` the no-data margin (``band_6 = 0``) is left out.
+    """
     v = F.col("ndvi")
+    if valid_only:
+        ndvi_pixels = ndvi_pixels.filter(F.col(ALPHA) == 255)
     return (ndvi_pixels.groupBy("scene_id")
             .agg((F.count(v) > 0).alias("computed"), F.min(v).alias("min"), F.max(v).alias("max"),
                  F.avg(v).alias("mean"), F.stddev_pop(v).alias("std")))

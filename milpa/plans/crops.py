@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,8 +230,6 @@ def forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
 def model_save_load(spark: SparkSession, root: str) -> DataFrame:
     """Save the yield forest, reload it from storage and score the plots not yet harvested."""
     plots, _, model = yield_forest(spark, root)
-    path = f"{run_folder(spark, 'yield_forest')}/model"
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+    path = modelling.save_model(model, f"{run_folder(spark, 'yield_forest')}/model")
     pending = crops.with_status(plots, "score")
-    return modelling.predict(reloaded, pending).select("plot_id", "season", "tch_pred")
+    return modelling.score_with(path, pending).select("plot_id", "season", "tch_pred")

@@ -122,3 +122,10 @@ def test_pretty_printed_and_broken_summaries(spark, scratch_dir):
     bad = [r for r in rows if r._corrupt_record is not None]
     assert len(good) == 1 and good[0].width == 3 and good[0].band_stats["band_1"].mean == 4.5
     assert len(bad) == 1
+
+
+def test_ndvi_statistics_over_valid_pixels(spark):
+    rows = [(1, 0, 0, 0, 0, 0, 0, 0, 0), (1, 0, 1, 1, 1, 10, 1, 90, 255)]
+    nd = raster.with_ndvi(_px(spark, rows))
+    assert raster.ndvi_stats(nd).first().min == 0.0
+    assert raster.ndvi_stats(nd, valid_only=True).first().min == 0.8
