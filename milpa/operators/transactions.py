@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.functions.columns import REGIONS, exact_sum, format_ts, ratio
+from milpa.functions.columns import REGIONS, duration_us, exact_sum, format_ts, ratio
 from milpa.operators.profiling import approx_quantiles
 
 BUSINESS_COLUMNS = ("txn_id", "ts", "user_id", "product_id", "amount", "region")
@@ -166,6 +166,21 @@ def processing_lag(landed: DataFrame, processed_at: str | Column | None = "inges
     return landed.select("txn_id", "ts", processed.alias("ingest_ts"), lag.alias("lag_seconds"))
 
 
+def landing_delay_summary(landed: DataFrame, late_after: str = "5 minutes") -> DataFrame:
+    """Per event day: sales, sales landed more than ``late_after`` after their event time, sales
+    landed before it (clock skew) and the largest delay in seconds.
+
+    Tells how much lateness a stream's watermark has to absorb.
+    """
+    lag_us = F.unix_micros("ingest_ts") - F.unix_micros("ts")
+    late_us = F.lit(duration_us(late_after))
+    return (landed.groupBy(F.to_date("ts").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.count_if(lag_us > late_us).alias("late_sales"),
+                 F.count_if(lag_us < 0).alias("skewed_sales"),
+                 (F.max(lag_us).cast("double") / F.lit(1e6)).alias("max_lag_seconds"))
+            .orderBy("event_date"))
+
+
 def amount_quantiles_approx(tx: DataFrame, probs=(0.01, 0.25, 0.5, 0.75, 0.99),
                             accuracy: int = 10000) -> DataFrame:
     """Approximate amount percentiles per region, from mergeable sketches (rank error 1/accuracy)."""
@@ -291,6 +306,14 @@ SELECT DISTINCT txn_id, ts AT TIME ZONE 'UTC' AS ts, ingest_ts AT TIME ZONE 'UTC
        (epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS lag_seconds
 FROM txn_events"""
 
+LANDING_DELAY_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT txn_id, ts, ingest_ts FROM txn_events)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS sales,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(ts) > 300000000) AS late_sales,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(ts) < 0) AS skewed_sales,
+       max(epoch_us(ingest_ts) - epoch_us(ts)) / 1e6 AS max_lag_seconds
+FROM l GROUP BY 1 ORDER BY 1"""
+
 PRODUCT_REGION_PIVOT_SQL = NORMALISED_TRANSACTIONS_SQL + """
 , sales AS (SELECT * FROM tx WHERE product_id IS NOT NULL AND region IS NOT NULL)
 , best AS (SELECT product_id, count(*) AS ventas FROM sales GROUP BY product_id

@@ -78,6 +78,11 @@ def processing_time_lag(spark: SparkSession, root: str) -> DataFrame:
     return tx_ops.processing_lag(load_landed(spark, root))
 
 
+def landing_delay_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per event day: sales, sales landed over 5 minutes late, clock-skewed sales and the largest delay."""
+    return tx_ops.landing_delay_summary(load_landed(spark, root), "5 minutes")
+
+
 def amount_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of sale amounts."""
     return profiling.describe(load_transactions(spark, root, ("amount",)), ["amount"]).drop("variable")

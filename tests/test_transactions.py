@@ -25,6 +25,7 @@ CASES = [
     (jobs.top_users_by_activity, ops.TOP_USERS_BY_ACTIVITY_SQL, True),
     (jobs.latest_transactions_preview, ops.LATEST_TRANSACTIONS_SQL, True),
     (jobs.processing_time_lag, ops.PROCESSING_TIME_LAG_SQL, False),
+    (jobs.landing_delay_summary, ops.LANDING_DELAY_SUMMARY_SQL, True),
     (jobs.product_region_pivot, ops.PRODUCT_REGION_PIVOT_SQL, True),
     (jobs.tumbling_window_sales, windows.TUMBLING_WINDOW_SALES_SQL, False),
     (jobs.sliding_window_sales, windows.SLIDING_WINDOW_SALES_SQL, False),
