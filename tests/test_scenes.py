@@ -129,3 +129,12 @@ def test_ndvi_statistics_over_valid_pixels(spark):
     nd = raster.with_ndvi(_px(spark, rows))
     assert raster.ndvi_stats(nd).first().min == 0.0
     assert raster.ndvi_stats(nd, valid_only=True).first().min == 0.8
+
+
+def test_ranking_ties_share_a_rank(spark):
+    cover = spark.createDataFrame([(3, 50.0), (1, 70.0), (2, 50.0), (4, 10.0)], "scene_id bigint, vegetation_percent double")
+    stats = spark.createDataFrame([(i, 0.1 * i) for i in range(1, 5)], "scene_id bigint, mean double")
+    scenes = spark.createDataFrame([(i, f"s{i}.tif", None) for i in range(1, 5)],
+                                   "scene_id bigint, input string, captured_at timestamp")
+    out = [(r.rank, r.scene_id) for r in raster.cover_ranking(cover, stats, scenes).collect()]
+    assert out == [(1, 1), (2, 2), (2, 3), (4, 4)]
