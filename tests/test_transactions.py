@@ -157,3 +157,18 @@ def test_approx_distinct_users_within_five_percent(spark, scale):
     got = {r.region: r.users_approx for r in jobs.distinct_users_by_region_approx(spark, root).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_lag_against_query_time(spark):
+    rows = [(1, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 0, 0, 1, 500000))]
+    landed = spark.createDataFrame(rows, "txn_id bigint, ts timestamp, ingest_ts timestamp")
+    assert ops.processing_lag(landed).first().lag_seconds == 1.5
+    now_lag = ops.processing_lag(landed, processed_at=None).first().lag_seconds
+    assert now_lag > 0
+
+
+@pytest.mark.parametrize("spelling", [" Norte", "NORTE", "norte  ", "nOrTe"])
+def test_any_spelling_gives_the_same_totals(spark, spelling):
+    rows = [(1, T0, "u", "p", 10.0, spelling), (2, T0, "u", "p", 5.5, "Norte")]
+    out = ops.sales_by(normalise_transactions(_tx(spark, rows))).collect()
+    assert [(r.region, r.num_transacciones, r.total_ventas) for r in out] == [("Norte", 2, 15.5)]
