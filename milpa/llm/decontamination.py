@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milpa.llm.keys import document_key
 from milpa.llm.storage import read_corpus, stored
 
 WINDOW = 8
@@ -72,16 +73,11 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return telling.join(sizes, "item_id")
 
 
-def document_key() -> Column:
-    """Tells documents apart by id and text, for tables where ids repeat or are missing."""
-    return F.xxhash64("doc_id", "text")
-
-
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items each document contains: ``doc_id``, ``item_id`` and figures, a row for each pair.
 
     ``windows`` of the item's ``item_windows`` telling windows match, and ``altered`` says that some slot
-    has another value than in the benchmark. ``key`` is the document's :func:`document_key`. Case, line
+    has another value than in the benchmark. ``key`` is the document's :func:`~milpa.llm.keys.document_key`. Case, line
     breaks and punctuation don't matter. Null texts contain nothing; items without an id, a text or a
     telling window are never found. Repeated items and documents count once. Only ``doc_id``, ``text``
     and ``item_id`` are read.
