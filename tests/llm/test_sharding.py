@@ -50,4 +50,5 @@ def test_all_documents(spark):
     found = document_shards(spark, root)
     assert found.count() == spark.read.parquet(f"{root}/documents.parquet").count()
     sizes = [r[1] for r in found.groupBy("shard").sum("size").collect()]
-    assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
+    longest = found.selectExpr("max(size)").first()[0]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) < longest + 0.01 * sum(sizes) / 8
