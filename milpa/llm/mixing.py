@@ -21,10 +21,12 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 16
+# Blocks drawn by one task, and in one go.
+BLOCKS_PER_TASK, RUN_BLOCKS = 100_000, 1 << 10
 # Documents put in order together while a source's words are numbered.
 CHUNK_DOCUMENTS = 10_000
 SEED = 11
-ROUNDS = 16
+ROUNDS = 12
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -88,8 +90,12 @@ def drawn_blocks(targets: DataFrame, words: int, seed: int = SEED) -> DataFrame:
               .withColumn("draws", draws)
               .withColumn("end", F.sum("draws").over(Window.partitionBy("place").orderBy("shard")))
               .where("draws > 0"))
-    slots = counts.select("place", "shard", "blocks",
-                          F.explode(F.sequence(F.col("end") - F.col("draws"), F.col("end") - 1)).alias("slot"))
+    # A few rows become many here, so they are dealt out to tasks by number, not by their present size.
+    tasks = words // (BLOCK_WORDS * BLOCKS_PER_TASK) + 1
+    runs = counts.select("place", "shard", "blocks", "end", F.explode(F.sequence(
+        F.col("end") - F.col("draws"), F.col("end") - 1, F.lit(RUN_BLOCKS).cast("long"))).alias("first"))
+    slots = runs.repartition(tasks, "place", "first").select("place", "shard", "blocks", F.explode(F.sequence(
+        F.col("first"), F.least("end", F.col("first") + RUN_BLOCKS) - 1)).alias("slot"))
     number = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("place"),
                       F.floor(F.col("slot") / F.col("blocks")))
     return (slots.where(F.col("slot") < MAX_REPEATS * F.col("blocks"))
@@ -133,7 +139,8 @@ def mixture_shares(documents: DataFrame, seed: int = SEED) -> DataFrame:
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
         .select("row", "place", "block", (F.least(end, at + BLOCK_WORDS) - F.greatest("start", at)).alias("words")))
     times = drawn_blocks(targets, words, seed).groupBy("place", "block").agg(F.count("*").alias("times"))
-    taken = (blocks.join(times, ["place", "block"]).groupBy("row")
+    # Both sides grow with the corpus, though the draws start from a small table.
+    taken = (blocks.join(times.hint("merge"), ["place", "block"]).groupBy("row")
              .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
     return placed.join(taken, "row", "left").select(
         "doc_id", "key", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
