@@ -106,7 +106,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that contain no benchmark item, with all their columns."""
-    leaked = leaked_items(documents, benchmark).select(F.col("key").alias("_leaked")).distinct()
+    leaked = stored(leaked_items(documents, benchmark).select(F.col("key").alias("_leaked")).distinct(), "decontamination")
     return documents.join(leaked, document_key() == F.col("_leaked"), "left_anti")
 
 

@@ -109,6 +109,12 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, min_margin: fl
     return documents.withColumn("language", predict("text"))
 
 
+def with_known_language(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose language can be told, with all their columns; learns from their own labels."""
+    predict = language_predictor(language_samples(documents))
+    return documents.where(~predict("text")["rejected"])
+
+
 def held_out() -> Column:
     """Whether a document, by its id, belongs to the third that is never learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

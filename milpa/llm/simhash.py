@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from milpa.llm.components import connected_components
+from milpa.llm.keys import document_key
 from milpa.llm.storage import read_corpus, stored
 
 SHINGLE_WORDS = 3
@@ -165,17 +166,19 @@ def _compare(distance: int):
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` for every row of ``documents(doc_id, text)``.
+    """The near-duplicate group of every row of ``documents(doc_id, text)``.
 
-    Documents link when their fingerprints differ in at most two bits; ``component_id`` is the smallest
-    ``doc_id`` that links lead to, the document's own included. Equal fingerprints are compared once,
-    whatever the number of their documents.
+    Documents link when their fingerprints (``print``) differ in at most two bits, and links chain. ``root``,
+    one of the fingerprints, stands for the group, and ``component_id`` is the smallest ``doc_id`` in it.
+    Equal fingerprints are compared once, whatever the number of their documents. ``key`` is the
+    :func:`~milpa.llm.keys.document_key`.
 
     A null text counts as empty, and texts without words have fingerprint 0, which links like any
     other. Rows that repeat a ``doc_id`` are kept. A null ``doc_id`` never names a component unless all
     of its documents lack one. Other columns are ignored, and an empty table gives an empty result.
     """
-    prints = stored(documents.select("doc_id", _fingerprints("text").alias("print")), "simhash")
+    prints = stored(documents.select("doc_id", document_key().alias("key"), _fingerprints("text").alias("print")),
+                    "simhash")
     unique = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash")
     links = (unique.select("print").mapInArrow(_replicate, "anchor bigint, print bigint")
              .repartition("anchor").sortWithinPartitions("anchor")
@@ -183,10 +186,24 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = connected_components(links).withColumnRenamed("node", "print")
     members = stored(unique.join(nodes, "print"), "simhash")
     first = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    merged = members.join(first, "root").select("print", "component_id")
-    groups = stored(unique.join(merged, "print", "left")
-                    .select("print", F.coalesce("component_id", "first_id").alias("component_id")), "simhash")
-    return prints.join(groups, "print").select("doc_id", "print", "component_id")
+    merged = members.select("print", "root").join(first, "root")
+    groups = stored(unique.join(merged, "print", "left").select(
+        "print", F.coalesce("root", "print").alias("root"),
+        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id")),
+        "simhash")
+    return prints.join(groups, "print").select("doc_id", "key", "print", "root", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row of ``documents`` from each near-duplicate group, with all its columns: the smallest ``doc_id``.
+
+    Rows without an id stay only where no row of the group has one.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = (near_duplicate_groups(documents).groupBy("root").agg(F.min(order).alias("first"))
+            .select(F.col("first.key").alias("_key")))
+    return (documents.withColumn("_key", document_key()).join(stored(kept, "simhash"), "_key", "left_semi")
+            .dropDuplicates(["_key"]).drop("_key"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
