@@ -5,7 +5,7 @@ import random
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from milpa.llm.simhash import anchors_of, linked_prints, near_duplicate_groups, text_fingerprint
+from milpa.llm.simhash import anchors_of, linked_prints, near_duplicate_groups, text_fingerprint, without_near_duplicates
 
 
 def plain_fingerprint(text):
@@ -58,6 +58,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS print", "2 AS root")
     got = sorted((r.doc_id, r.print % 2**64, r.component_id) for r in near_duplicate_groups(frame).collect())
     assert got == plain_groups(rows)
+    kept = without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, _, g in got})
 
 
 def test_fingerprint_of_a_very_long_text():
