@@ -27,6 +27,8 @@ LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 _SPLIT_BUCKET_BITS = 16
 # Training rows per partition for forests (six doubles and a label: tens of megabytes).
 _FOREST_ROWS_PER_PARTITION = 200_000
+# Smaller inputs are still spread over up to so many partitions, none of fewer rows than this.
+_FOREST_MIN_PARTITIONS = 64
 _FOREST_MIN_ROWS_PER_PARTITION = 2_000
 
 
@@ -160,14 +162,14 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                    maxMemoryInMB=_split_statistics_mb(train.sparkSession), cacheNodeIds=True,
                                    checkpointInterval=10)
-    rows = train.dropna(subset=list(features) + [label])
-    # Tree training makes passes over the cached rows for every group of nodes. Small inputs use
-    # one partition per core at most (and no tiny ones); large inputs keep about
-    # _FOREST_ROWS_PER_PARTITION rows per partition.
+    columns = [*features, label]
+    rows = train.select(*columns).dropna()
+    # Bootstrap samples are drawn by partition and place in it. Both follow from the rows alone, so the
+    # same rows and seed give the same forest on any cluster.
     n = rows.count()
-    parts = max(1, min(parallelism(rows.sparkSession), math.ceil(n / _FOREST_MIN_ROWS_PER_PARTITION)),
+    parts = max(1, min(_FOREST_MIN_PARTITIONS, math.ceil(n / _FOREST_MIN_ROWS_PER_PARTITION)),
                 math.ceil(n / _FOREST_ROWS_PER_PARTITION))
-    rows = rows.repartition(parts).persist()
+    rows = rows.repartition(parts, *columns).sortWithinPartitions(*columns).persist()
     try:
         return Pipeline(stages=[assembler, forest]).fit(rows)
     finally:

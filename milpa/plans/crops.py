@@ -7,18 +7,31 @@ from pyspark.sql import functions as F
 
 from milpa.operators import crops, modelling, profiling, scenarios
 from milpa.session import run_folder
+from milpa.sources.sinks import written
 from milpa.sources.tables import CROP_FEATURES, CROP_LABEL, load_plots
 
 LINEAR = modelling.LINEAR_FEATURES
 PROFILE_COLUMNS = (*CROP_FEATURES, CROP_LABEL)
 FOREST_TREES = 120
+# Levels of the jobs' trees unless they are told otherwise. Deeper trees fit closer and make a larger model.
 FOREST_DEPTH = 8
 SPLIT_SEED = 42
 
 
 def plot_quality_check(spark: SparkSession, root: str) -> DataFrame:
-    """Every plot marked train, score or reject, with its count of missing features."""
-    return crops.quality_check(load_plots(spark, root)).select("plot_id", "season", "missing_features", "status")
+    """Every plot marked train, score or reject, with its count of missing features.
+
+    Rejected plots are also written, whole, to a ``quarantine`` table in a run folder.
+    """
+    return quality_check_with_quarantine(spark, root)[0]
+
+
+def quality_check_with_quarantine(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The marked plots, and the quarantine table of those rejected."""
+    out = run_folder(spark, "plot_quality_check")
+    checked = written(crops.quality_check(load_plots(spark, root)), f"{out}/checked")
+    rejected = written(checked.filter(F.col("status") == "reject"), f"{out}/quarantine")
+    return checked.select("plot_id", "season", "missing_features", "status"), rejected
 
 
 def farm_season_yield(spark: SparkSession, root: str) -> DataFrame:
@@ -88,9 +101,9 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scenarios(spark: SparkSession, plots: DataFrame, model, budget: float = scenarios.DEFAULT_BUDGET):
-    baseline = profiling.baseline(plots, CROP_FEATURES)
-    grid = scenarios.scenario_grid(spark, scenarios.DEFAULT_AXES)
     fixed = [f for f in model.features if f not in scenarios.DEFAULT_AXES]
+    baseline = profiling.baseline(plots, fixed)
+    grid = scenarios.scenario_grid(spark, scenarios.DEFAULT_AXES)
     full = scenarios.attach_baseline(grid, baseline, fixed)
     return full, scenarios.evaluate_scenarios(full, model, scenarios.DEFAULT_UNIT_COSTS,
                                               scenarios.DEFAULT_PRICE, budget)
@@ -98,8 +111,7 @@ def _scenarios(spark: SparkSession, plots: DataFrame, model, budget: float = sce
 
 def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
     """The 17 x 17 fertiliser and sun-hour decisions, with rainfall at its median."""
-    plots = load_plots(spark, root)
-    baseline = profiling.baseline(plots, CROP_FEATURES)
+    baseline = profiling.baseline(load_plots(spark, root), ["lluvia_mm"])
     grid = scenarios.scenario_grid(spark, scenarios.DEFAULT_AXES)
     return (scenarios.attach_baseline(grid, baseline, ["lluvia_mm"])
             .select("fertilizacion", "horas_sol", "lluvia_mm").orderBy("fertilizacion", "horas_sol"))
@@ -141,10 +153,10 @@ def linear_yield_study(spark: SparkSession, root: str) -> DataFrame:
 
     The profile and the coefficients are written as tables in a run folder beside the result.
     """
-    plots = load_plots(spark, root)
     out = run_folder(spark, "linear_yield_study")
+    plots = written(load_plots(spark, root), f"{out}/plots")
     profiling.describe(plots, PROFILE_COLUMNS).write.mode("overwrite").parquet(f"{out}/profile")
-    split = modelling.split(crops.with_status(plots, "train"), "plot_id", 0.3, SPLIT_SEED)
+    split = written(modelling.split(crops.with_status(plots, "train"), "plot_id", 0.3, SPLIT_SEED), f"{out}/split")
     train = split.filter(~F.col("is_test"))
     model = modelling.fit_linear(train, LINEAR, CROP_LABEL)
     modelling.coefficients(model, spark).write.mode("overwrite").parquet(f"{out}/coefficients")
@@ -166,9 +178,11 @@ def linear_yield_study(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forest_split(spark: SparkSession, root: str):
-    plots = load_plots(spark, root)
+    """The plots and the split of the trainable ones, both written once for all steps that follow."""
+    out = run_folder(spark, "yield_forest")
+    plots = written(load_plots(spark, root), f"{out}/plots")
     split = modelling.split(crops.with_status(plots, "train"), "plot_id", 0.3, SPLIT_SEED)
-    return plots, split
+    return plots, written(split, f"{out}/split")
 
 
 def yield_forest(spark: SparkSession, root: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
@@ -178,12 +192,12 @@ def yield_forest(spark: SparkSession, root: str, trees: int = FOREST_TREES, dept
     return plots, split, model
 
 
-def forest_yield_study(spark: SparkSession, root: str) -> DataFrame:
+def forest_yield_study(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """The whole forest study: fit, evaluate, rank importance, sweep fertiliser and save the model.
 
     The importance table, the what-if curve and the fitted model are written to a run folder.
     """
-    plots, split, model = yield_forest(spark, root)
+    plots, split, model = yield_forest(spark, root, depth=depth)
     out = run_folder(spark, "forest_yield_study")
     model.write().overwrite().save(f"{out}/model")
     ranking = modelling.importance(model, CROP_FEATURES, spark)
@@ -198,38 +212,38 @@ def forest_yield_study(spark: SparkSession, root: str) -> DataFrame:
             .select("n_train", F.col("n").alias("n_test"), "r2", "mae", "top_feature"))
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Impurity importance of the six features in the 120-tree yield forest."""
-    _, _, model = yield_forest(spark, root)
+    _, _, model = yield_forest(spark, root, depth=depth)
     return modelling.importance(model, CROP_FEATURES, spark)
 
 
-def what_if(spark: SparkSession, root: str) -> DataFrame:
+def what_if(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Forest prediction as fertiliser sweeps its observed range in 40 steps, the rest at medians."""
-    plots, _, model = yield_forest(spark, root)
+    plots, _, model = yield_forest(spark, root, depth=depth)
     baseline = profiling.baseline(plots, CROP_FEATURES)
     return scenarios.what_if(model, baseline, CROP_FEATURES, "fertilizacion", steps=40)
 
 
-def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
+def partial_dependence(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Mean forest prediction over all complete plots on a 10 x 10 fertiliser and sun-hour grid."""
-    plots, _, model = yield_forest(spark, root)
+    plots, _, model = yield_forest(spark, root, depth=depth)
     complete = crops.quality_check(plots).filter(F.col("status").isin("train", "score")).select(*CROP_FEATURES)
     # The grid spans the observed range of the plots being averaged over.
-    baseline = profiling.baseline(complete, CROP_FEATURES)
-    return scenarios.partial_dependence(model, complete, baseline, ("fertilizacion", "horas_sol"), 10)
+    axes = ("fertilizacion", "horas_sol")
+    return scenarios.partial_dependence(model, complete, profiling.ranges(complete, axes), axes, 10)
 
 
-def forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
+def forest_size_sweep(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Held-out R² and MAE of forests of 40, 120 and 300 trees on one split."""
     _, split = _forest_split(spark, root)
     return modelling.sweep_trees(split.filter(~F.col("is_test")), split.filter(F.col("is_test")),
-                                 CROP_FEATURES, CROP_LABEL, (40, 120, 300), FOREST_DEPTH, 42)
+                                 CROP_FEATURES, CROP_LABEL, (40, 120, 300), depth, 42)
 
 
-def model_save_load(spark: SparkSession, root: str) -> DataFrame:
+def model_save_load(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Save the yield forest, reload it from storage and score the plots not yet harvested."""
-    plots, _, model = yield_forest(spark, root)
+    plots, _, model = yield_forest(spark, root, depth=depth)
     path = modelling.save_model(model, f"{run_folder(spark, 'yield_forest')}/model")
     pending = crops.with_status(plots, "score")
     return modelling.score_with(path, pending).select("plot_id", "season", "tch_pred")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,24 +56,6 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.default.parallelism", "8"))
 
 
-@contextmanager
-def state_partitions(spark: SparkSession):
-    """Start stateful streams with at most two state partitions per core.
-
-    A streaming query fixes its number of state partitions (``spark.sql.shuffle.partitions``) when
-    it first starts and keeps it in its checkpoint; adaptive execution does not resize it later. More
-    partitions than twice the cluster's cores only add per-partition state-store commits to every
-    micro-batch, so the setting is lowered to that bound while the query starts, then restored.
-    """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(before), 2 * parallelism(spark))))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -21,3 +21,9 @@ def write_results(results: Mapping[str, DataFrame], base: str, run_id: str) -> l
         rows = spark.read.option("header", True).csv(path).count()
         out.append((name, int(rows), path))
     return out
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to ``path`` and return the written table, so that later steps don't work it out again."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from milpa.operators import crops as crop_ops
 from milpa.operators import modelling, profiling, scenarios
 from milpa.plans import crops as jobs
+from milpa.sources.tables import load_plots
 from tests.compare import assert_frames_match, duckdb_frame
 from tests.conftest import data_root
 
@@ -121,3 +122,38 @@ def test_metrics_agree_with_mllib_evaluator(spark):
     ev = RegressionEvaluator(labelCol="tch", predictionCol="tch_pred")
     assert math.isclose(m.r2, ev.setMetricName("r2").evaluate(scored), rel_tol=1e-9)
     assert math.isclose(m.mae, ev.setMetricName("mae").evaluate(scored), rel_tol=1e-9)
+
+
+def test_rejected_plots_are_quarantined(spark):
+    checked, rejected = jobs.quality_check_with_quarantine(spark, data_root("odd"))
+    expected = sorted(r.plot_id for r in checked.filter("status = 'reject'").collect())
+    assert expected and sorted(r.plot_id for r in rejected.collect()) == expected
+    assert "lluvia_mm" in rejected.columns
+
+
+def test_linear_study_and_predictions_agree_with_numpy(spark):
+    root = data_root("sf0.01")
+    plots = load_plots(spark, root)
+    frame = plots.toPandas()
+    features = ["lluvia_mm", "fertilizacion", "horas_sol"]
+    known = frame.dropna(subset=[*features, "tch"])
+    beta = np.linalg.lstsq(np.column_stack([np.ones(len(known)), known[features]]), known["tch"], rcond=None)[0]
+    pending = frame[frame["tch"].isna()].dropna(subset=features).set_index("plot_id")
+    found = {r.plot_id: r.tch_pred for r in jobs.linear_predict(spark, root).collect()}
+    assert set(found) == set(pending.index)
+    expected = beta[0] + pending[features].to_numpy() @ beta[1:]
+    assert np.allclose([found[i] for i in pending.index], expected)
+
+    best = jobs.best_scenario(spark, root).first()
+    top = jobs.top_scenarios(spark, root).collect()
+    feasible = jobs.feasible_scenarios(spark, root).collect()
+    ranked = sorted(feasible, key=lambda r: (-r.beneficio, r.fertilizacion, r.horas_sol))
+    assert [(r.fertilizacion, r.horas_sol) for r in top] == [(r.fertilizacion, r.horas_sol) for r in ranked[:5]]
+    assert (best.beneficio, best.feasible) == (ranked[0].beneficio, len(feasible))
+
+    study = jobs.linear_yield_study(spark, root).first()
+    split = modelling.split(jobs.crops.with_status(plots, "train"), "plot_id", 0.3, jobs.SPLIT_SEED).toPandas()
+    train = split[~split["is_test"]]
+    beta = np.linalg.lstsq(np.column_stack([np.ones(len(train)), train[features]]), train["tch"], rcond=None)[0]
+    assert np.allclose((study.intercept, study.b_lluvia, study.b_fert, study.b_sol), beta)
+    assert (study.n_train, study.n_test) == (len(train), len(split) - len(train))

@@ -43,3 +43,27 @@ def test_partial_dependence_in_label_range(spark):
                                            ("fertilizacion", "horas_sol"), 10).collect()
     lo, hi = split.filter(~F.col("is_test")).agg(F.min("tch"), F.max("tch")).first()
     assert len(pd_rows) == 100 and all(lo <= r.pd_tch <= hi for r in pd_rows)
+
+
+def test_forest_depends_on_its_rows_only(spark):
+    _, split = jobs._forest_split(spark, data_root("sf0.1"))
+    train = split.filter(~F.col("is_test"))
+    found = [modelling.fit_forest(train.repartition(n), CROP_FEATURES, trees=5, max_depth=5).stages[-1].featureImportances
+             for n in (1, 7)]
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(*found))
+
+
+def test_forest_sizes_and_saved_model(spark):
+    root = data_root("sf0.01")
+    plots, split, model = jobs.yield_forest(spark, root, trees=120, depth=3)
+    test = split.filter("is_test")
+    sweep = {r.trees: r for r in jobs.forest_size_sweep(spark, root, depth=3).collect()}
+    assert sorted(sweep) == [40, 120, 300]
+    expected = modelling.metrics(modelling.predict(model, test)).first()
+    assert math.isclose(sweep[120].r2, expected.r2, rel_tol=1e-9) and math.isclose(sweep[120].mae, expected.mae, rel_tol=1e-9)
+    study = jobs.forest_yield_study(spark, root, depth=3).first()
+    assert (study.n_train, study.n_test) == (split.filter("NOT is_test").count(), test.count())
+    assert math.isclose(study.r2, expected.r2, rel_tol=1e-9)
+    saved = jobs.model_save_load(spark, root, depth=3).select("plot_id", "tch_pred").collect()
+    scored = modelling.predict(model, jobs.crops.with_status(plots, "score")).select("plot_id", "tch_pred").collect()
+    assert dict(map(tuple, saved)) == dict(map(tuple, scored)) and saved

@@ -39,3 +39,26 @@ def test_split_is_exact(spark, n, seed, size):
     out = modelling.split(df, "k", size, seed)
     assert out.count() == n
     assert out.filter("is_test").count() == modelling.test_count(n, size)
+
+
+def test_quantiles_of_long_columns_equal_numpy(spark):
+    # Long enough for ranks to be bracketed; the second column has few different values.
+    rng = np.random.default_rng(3)
+    columns = {"fine": rng.normal(size=30_001), "ties": rng.integers(0, 4, 30_001) * 1.5, "even": rng.random(30_001)}
+    columns["even"][0] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns))
+    for r in profiling.describe(df, list(columns)).collect():
+        expected = np.nanquantile(columns[r.variable], [0.25, 0.5, 0.75])
+        assert np.allclose((r.q1, r.median, r.q3), expected, rtol=1e-12)
+
+
+def test_columns_without_values_keep_their_rows(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    for frame, n in ((df, 2), (df.limit(0), 0)):
+        found = profiling.describe(frame, ["b", "a"]).collect()
+        assert [(r.variable, r.n) for r in found] == [("b", 0), ("a", n)]
+        assert found[0].median is None and found[0].std is None
+        bins = profiling.histogram(frame, ["b"], 18).collect()
+        assert [(r.bin, r["count"], r.bin_low) for r in bins] == [(i, 0, None) for i in range(1, 19)]
+        assert [r.variable for r in profiling.baseline(frame, ["b", "a"]).collect()] == ["b", "a"]
