@@ -28,8 +28,6 @@ CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
 COMPRESSION = 4
 CAPTURED = "2024-01-01T00:00:00Z"
-# Payload characters for each archive file, about.
-ARCHIVE_CHARS = 1 << 30
 
 RESPONSE, REVISIT = "response", "revisit"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,7 +44,8 @@ def page_records(pages: DataFrame) -> DataFrame:
     """The chunk table of ``pages(page_id, url, html)``, with what the records' heads need.
 
     Of pages with equal payloads (in UTF-8; null is empty), the one with the smallest ``page_id`` is the
-    response; where rows repeat that id, one of them is. The others are revisits without data.
+    response; where rows repeat that id, one of them is. The others are revisits without data. The chunks of
+    a record follow one another in one partition.
     """
     payload = F.coalesce("html", F.lit(""))
     known = stored(pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"),
@@ -116,14 +115,12 @@ def _write(folder: str):
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``pages(page_id, url, html)`` as compressed WARC files into ``folder``; returns their paths.
 
-    The table of paths, ``archive``, lists finished files only. Other columns of ``pages`` are ignored.
+    The table of paths, ``archive``, lists finished files only. Each task writes one file, straight from the
+    partitions in which equal payloads met. Other columns of ``pages`` are ignored.
     """
-    size = pages.agg(F.sum(F.length("html"))).first()[0] or 0
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
-    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, size // ARCHIVE_CHARS)
-    return stored(page_records(pages).repartition(tasks, "record").sortWithinPartitions("record", "number")
-                  .mapInArrow(_write(folder), "archive string"), "warc")
+    return stored(page_records(pages).mapInArrow(_write(folder), "archive string"), "warc")
 
 
 def _fields(stream: gzip.GzipFile) -> dict[str, str]:
