@@ -45,6 +45,24 @@ def farm_season_yield(plots: DataFrame, label: str = CROP_LABEL) -> DataFrame:
             .orderBy("farm_id", "season"))
 
 
+def season_forecast(checked: DataFrame, predicted: DataFrame, season: str, label: str = CROP_LABEL) -> DataFrame:
+    """Each farm's yield in ``season``: measured where harvested, ``tch_pred`` of ``predicted`` elsewhere.
+
+    ``checked`` comes from :func:`quality_check`; ``predicted`` has the plots with status ``score``.
+    """
+    plots = checked.filter(F.col("season") == season).filter(F.col(label).isNotNull() | (F.col("status") == "reject"))
+    nothing = F.lit(None).cast("double")
+    each = (plots.select("farm_id", F.col(label).alias("_real"), nothing.alias("_pred"))
+            .unionByName(predicted.filter(F.col("season") == season)
+                         .select("farm_id", nothing.alias("_real"), F.col("tch_pred").alias("_pred"))))
+    return (each.groupBy("farm_id")
+            .agg(F.count(F.lit(1)).alias("parcelas"), F.count("_real").alias("cosechadas"), F.count("_pred").alias("estimadas"),
+                 F.avg("_real").alias("tch_real"), F.avg(F.coalesce("_real", "_pred")).alias("tch_previsto"))
+            .select("farm_id", F.lit(season).alias("season"), "parcelas", "cosechadas", "estimadas",
+                    (F.col("parcelas") - F.col("cosechadas") - F.col("estimadas")).alias("sin_dato"),
+                    "tch_real", "tch_previsto"))
+
+
 PLOT_QUALITY_CHECK_SQL = """
 WITH p AS (
   SELECT DISTINCT plot_id, season, lluvia_mm,

@@ -4,8 +4,7 @@ Pixels of one scene are spread over many tasks: repeated pixels are removed by a
 pixel's 64 x 64 tile, which splits even the largest scene into thousands of groups, and every per-scene
 figure is a grouped aggregation with map-side partial results, so a scene that holds a third of all
 pixels still costs each task one partial row. Per-scene tables that later steps need back at pixel
-level (band ranges, for instance) have one row per scene and are broadcast once their row count is
-known to be small.
+level (band ranges, for instance) have one row per scene, and Spark broadcasts them if they are small.
 
 Band roles: ``band_1`` blue, ``band_2`` green, ``band_3`` red, ``band_4`` red edge, ``band_5`` near
 infrared, ``band_6`` the alpha mask (255 valid, 0 no-data).
@@ -18,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milpa.functions.joins import broadcast_if_small
-
 BANDS = tuple(f"band_{i}" for i in range(1, 7))
 RED, GREEN, BLUE, NIR, ALPHA = "band_3", "band_2", "band_1", "band_5", "band_6"
 TILE = 64
@@ -37,8 +34,6 @@ NDVI_CLASSES = (
 MEAN_LABELS = (("vegetacion dispersa", 0.3), ("vegetacion moderada", 0.5), ("vegetacion densa", None))
 STD_LABELS = (("baja variabilidad", 0.15), ("moderada variabilidad", 0.3), ("alta variabilidad", None))
 PIXEL_KEY = ("scene_id", "px_row", "px_col")
-# Largest per-scene table (one row per scene) that is broadcast to the pixels.
-MAX_BROADCAST_SCENES = 100_000
 
 
 def tile_columns() -> list:
@@ -153,18 +148,19 @@ def ndvi_class_column(classes=NDVI_CLASSES):
 
 
 def ndvi_classes(ndvi_pixels: DataFrame, classes=NDVI_CLASSES) -> DataFrame:
-    """Pixels per scene in each NDVI class, zero counts kept, with their share of non-null pixels."""
-    counts = (ndvi_pixels.filter(F.col("ndvi").isNotNull())
-              .groupBy("scene_id", ndvi_class_column(classes).alias("ndvi_class"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    spark = ndvi_pixels.sparkSession
-    names = spark.createDataFrame([(n, i) for i, (n, _) in enumerate(classes)], "ndvi_class string, _order int")
-    scenes = counts.groupBy("scene_id").agg(F.sum("_n").alias("_total"))
-    return (scenes.crossJoin(F.broadcast(names))
-            .join(counts, ["scene_id", "ndvi_class"], "left")
-            .select("scene_id", "ndvi_class", F.coalesce("_n", F.lit(0)).alias("pixels"),
-                    (F.lit(100.0) * F.coalesce("_n", F.lit(0)) / F.col("_total")).alias("percent"), "_order")
-            .orderBy("scene_id", "_order").drop("_order"))
+    """Pixels per scene in each NDVI class, zero counts kept, with their share of non-null pixels.
+
+    A scene without NDVI has a row for each class too, with count 0 and no share.
+    """
+    class_of = ndvi_class_column(classes)
+    known = F.col("ndvi").isNotNull()
+    counts = ndvi_pixels.groupBy("scene_id").agg(
+        F.count("ndvi").alias("_total"), *[F.count_if(known & (class_of == name)).alias(name) for name, _ in classes])
+    rows = F.array(*[F.struct(F.lit(i).alias("_order"), F.lit(name).alias("ndvi_class"), F.col(name).alias("pixels"))
+                     for i, (name, _) in enumerate(classes)])
+    share = F.when(F.col("_total") > 0, F.lit(100.0) * F.col("pixels") / F.col("_total"))
+    return (counts.select("scene_id", "_total", F.inline(rows)).orderBy("scene_id", "_order")
+            .select("scene_id", "ndvi_class", "pixels", share.alias("percent")))
 
 
 def _label(value, labels):
@@ -192,7 +188,7 @@ def scene_figures(veg_pixels: DataFrame, bands: Sequence[str] = (), threshold: f
     """
     v = F.col("ndvi")
     out = veg_pixels.groupBy("scene_id").agg(
-        (F.max("px_col") + 1).cast("bigint").alias("width"), (F.max("px_row") + 1).cast("bigint").alias("height"),
+        (F.max("px_col").cast("bigint") + 1).alias("width"), (F.max("px_row").cast("bigint") + 1).alias("height"),
         F.count(F.lit(1)).alias("total_pixels"), (F.count(v) > 0).alias("computed"),
         F.min(v).alias("ndvi_min"), F.max(v).alias("ndvi_max"), F.avg(v).alias("ndvi_mean"),
         F.stddev_pop(v).alias("ndvi_std"), F.count_if(F.col("vegetated")).alias("vegetated_pixels"),
@@ -216,9 +212,8 @@ def rgb_composite(pixels: DataFrame, red: str = RED, green: str = GREEN, blue: s
         scaled = F.floor(F.lit(255.0) * (v - lo).cast("double") / (hi - lo).cast("double"))
         return F.when(v.isNull(), F.lit(None).cast("int")).when(hi == lo, F.lit(0)).otherwise(scaled.cast("int"))
 
-    # One row per scene: broadcast once its row count is known to be small, so the pixels are never
-    # shuffled by scene (one scene may hold a third of them).
-    return (pixels.join(broadcast_if_small(ranges, MAX_BROADCAST_SCENES), "scene_id")
+    # Spark knows the size of ``ranges`` (a row per scene) once it has worked it out, and joins accordingly.
+    return (pixels.join(ranges, "scene_id")
             .select("scene_id", "px_row", "px_col", stretch(red).alias("r"), stretch(green).alias("g"),
                     stretch(blue).alias("b")))
 
@@ -254,7 +249,7 @@ def quality_report(px: DataFrame) -> DataFrame:
                       F.max(F.col(ALPHA) == 0).alias("_nodata")))
     per_scene = (per_pixel.groupBy("scene_id")
                  .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_pixels"),
-                      (F.max("px_col") + 1).alias("_w"), (F.max("px_row") + 1).alias("_h"),
+                      (F.max("px_col").cast("bigint") + 1).alias("_w"), (F.max("px_row").cast("bigint") + 1).alias("_h"),
                       F.count_if(F.col("_null_band")).alias("null_band_pixels"),
                       F.count_if(F.col("_saturated")).alias("saturated_nir"),
                       F.count_if(F.col("_nodata")).alias("nodata_pixels")))
@@ -325,8 +320,8 @@ NDVI_CLASSES_SQL = NDVI_PIXELS_SQL + """
 , names AS (SELECT * FROM (VALUES ('agua_nubes_nieve', 0), ('suelo_desnudo', 1), ('vegetacion_dispersa', 2),
                                   ('vegetacion_moderada', 3), ('vegetacion_densa', 4),
                                   ('vegetacion_muy_densa', 5)) v(ndvi_class, o))
-, tot AS (SELECT scene_id, count(*) AS total FROM c GROUP BY scene_id)
-SELECT t.scene_id, n.ndvi_class, count(c.k) AS pixels, 100.0 * count(c.k) / t.total AS percent
+, tot AS (SELECT scene_id, count(ndvi) AS total FROM nd GROUP BY scene_id)
+SELECT t.scene_id, n.ndvi_class, count(c.k) AS pixels, 100.0 * count(c.k) / nullif(t.total, 0) AS percent
 FROM tot t CROSS JOIN names n LEFT JOIN c ON c.scene_id = t.scene_id AND c.k = n.ndvi_class
 GROUP BY t.scene_id, n.ndvi_class, n.o, t.total ORDER BY t.scene_id, n.o"""
 

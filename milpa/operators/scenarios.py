@@ -9,8 +9,9 @@ broadcast as well. Scoring runs once over the whole grid.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import linspace
@@ -114,6 +115,15 @@ def what_if(model, baseline: DataFrame, features: Sequence[str], feature: str,
             .select("step", F.col(feature).alias("value"), "tch_pred").orderBy("step"))
 
 
+def sensitivity(model, baseline: DataFrame, features: Sequence[str], steps: int = 40) -> DataFrame:
+    """:func:`what_if` for each of ``features``; ``efecto`` is the range of a feature's predictions."""
+    curves = [what_if(model, baseline, features, f, steps=steps).withColumn("variable", F.lit(f)) for f in features]
+    whole = Window.partitionBy("variable")
+    return (reduce(DataFrame.unionByName, curves)
+            .withColumn("efecto", F.max("tch_pred").over(whole) - F.min("tch_pred").over(whole))
+            .select("variable", "step", "value", "tch_pred", "efecto"))
+
+
 def partial_dependence(model, plots: DataFrame, baseline: DataFrame,
                        axes: Sequence[str] = ("fertilizacion", "horas_sol"), steps: int = 10) -> DataFrame:
     """Mean prediction over all ``plots`` with ``axes`` set to grid values (observed min to max).

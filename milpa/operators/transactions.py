@@ -12,7 +12,7 @@ them on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import REGIONS, duration_us, exact_sum, format_ts, ratio
@@ -89,21 +89,66 @@ def kpis(tx: DataFrame) -> DataFrame:
                     "min_transaction", "max_transaction", "periodo_inicio", "periodo_fin"))
 
 
-def recent_kpis(tx: DataFrame, span: str = "60 seconds", as_of=None) -> DataFrame:
-    """:func:`kpis` over sales with ``as_of - span < ts <= as_of``.
+def related_products(tx: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` others with the most similar buyers.
 
-    ``as_of`` defaults to the latest event time in the input; it is found by a one-row aggregate
-    that is broadcast to the filter.
+    ``similitud`` is the number of users who bought both over those who bought either. Each user's
+    products are paired once, so the work grows with what users buy, not with all pairs of products.
     """
-    interval = F.expr(f"INTERVAL {span}")
-    if as_of is None:
-        bound = tx.agg(F.max("ts").alias("_as_of"))
-    else:
-        bound = tx.sparkSession.range(1).select(F.lit(as_of).cast("timestamp").alias("_as_of"))
-    recent = (tx.crossJoin(F.broadcast(bound))
-              .filter((F.col("ts") > F.col("_as_of") - interval) & (F.col("ts") <= F.col("_as_of")))
-              .drop("_as_of"))
-    return kpis(recent)
+    buyers = tx.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "user_id", "product_id").distinct()
+    sizes = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("_buyers"))
+    other = buyers.withColumnRenamed("product_id", "relacionado")
+    common = (buyers.join(other, "user_id").filter(F.col("product_id") < F.col("relacionado"))
+              .groupBy("product_id", "relacionado").agg(F.count(F.lit(1)).alias("compradores_comunes")))
+    pairs = (common.join(sizes, "product_id")
+             .join(sizes.select(F.col("product_id").alias("relacionado"), F.col("_buyers").alias("_others")), "relacionado")
+             .withColumn("similitud", F.col("compradores_comunes")
+                         / (F.col("_buyers") + F.col("_others") - F.col("compradores_comunes"))))
+    sides = F.array(F.struct(F.col("product_id").alias("product_id"), F.col("relacionado").alias("relacionado")),
+                    F.struct(F.col("relacionado").alias("product_id"), F.col("product_id").alias("relacionado")))
+    order = Window.partitionBy("product_id").orderBy(
+        F.desc("similitud"), F.desc("compradores_comunes"), "relacionado")
+    return (pairs.select(F.inline(sides), "compradores_comunes", "similitud")
+            .withColumn("posicion", F.row_number().over(order)).filter(F.col("posicion") <= k)
+            .select("product_id", "posicion", "relacionado", "compradores_comunes", "similitud"))
+
+
+def daily_reports(tx: DataFrame, more_than: int = 5, threshold: float = 200.0) -> DataFrame:
+    """The sales report of every UTC day: one row per ``run_id``, ``result_name`` and ``item``.
+
+    A run is named by the midnight that ends its day. Results: ``alto_valor`` (the 10 largest sales above
+    ``threshold``), ``regiones``, ``fraude`` (users with more than ``more_than`` sales that day) and
+    ``top_productos`` (the 5 with most sales).
+    """
+    sales = tx.filter(F.col("ts").isNotNull()).withColumn(
+        "run_id", F.date_format(F.date_add(F.to_date("ts"), 1), "yyyyMMdd_HHmmss"))
+    by_amount = Window.partitionBy("run_id").orderBy(F.desc("amount"), "txn_id")
+    largest = (sales.filter(F.col("amount") > F.lit(float(threshold)))
+               .withColumn("_rank", F.row_number().over(by_amount)).filter(F.col("_rank") <= 10)
+               .select("run_id", F.lit("alto_valor").alias("result_name"), F.col("txn_id").cast("string").alias("item"),
+                       F.lit(1).cast("bigint").alias("num_transacciones"), F.col("amount").alias("total")))
+    keys = F.array(*[F.struct(F.lit(name).alias("result_name"), F.col(column).alias("item")) for name, column in
+                     (("regiones", "region"), ("fraude", "user_id"), ("top_productos", "product_id"))])
+    by_sales = Window.partitionBy("run_id", "result_name").orderBy(F.desc("num_transacciones"), "item")
+    grouped = (sales.select("run_id", "amount", F.inline(keys)).filter(F.col("item").isNotNull())
+               .groupBy("run_id", "result_name", "item")
+               .agg(F.count(F.lit(1)).alias("num_transacciones"), exact_sum("amount").alias("total")))
+    top = (grouped.filter(F.col("result_name") == "top_productos")
+           .withColumn("_rank", F.row_number().over(by_sales)).filter(F.col("_rank") <= 5).drop("_rank"))
+    return (largest.unionByName(grouped.filter(F.col("result_name") == "regiones"))
+            .unionByName(grouped.filter((F.col("result_name") == "fraude") & (F.col("num_transacciones") > more_than)))
+            .unionByName(top))
+
+
+def recent(tx: DataFrame, span: str = "60 seconds") -> DataFrame:
+    """Rows with ``as_of - span < ts <= as_of``, where ``as_of`` is the latest event time in the input.
+
+    That time is looked up first, so that the filter is a constant and reaches the scan.
+    """
+    latest_ts = tx.agg(F.unix_micros(F.max("ts"))).first()[0]
+    as_of = F.timestamp_micros(F.lit(latest_ts).cast("bigint"))
+    return tx.filter((F.col("ts") > as_of - F.expr(f"INTERVAL {span}")) & (F.col("ts") <= as_of))
 
 
 def top_transactions(tx: DataFrame, threshold: float = 200.0, k: int = 10) -> DataFrame:

@@ -247,3 +247,35 @@ def model_save_load(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -
     path = modelling.save_model(model, f"{run_folder(spark, 'yield_forest')}/model")
     pending = crops.with_status(plots, "score")
     return modelling.score_with(path, pending).select("plot_id", "season", "tch_pred")
+
+
+def season_yield_forecast(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
+    """Each farm's yield in the latest season, measured or predicted by the yield forest."""
+    plots, _, model = yield_forest(spark, root, depth=depth)
+    season = plots.agg(F.max("season")).first()[0]
+    checked = crops.quality_check(plots)
+    pending = checked.filter((F.col("status") == "score") & (F.col("season") == season))
+    return crops.season_forecast(checked, modelling.predict(model, pending), season)
+
+
+def season_backtest(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
+    """Both yield models fitted on all earlier seasons and scored on the next, season by season."""
+    out = run_folder(spark, "season_backtest")
+    train = written(crops.with_status(load_plots(spark, root), "train"), f"{out}/plots")
+    seasons = [r.season for r in train.select("season").distinct().orderBy("season").collect()]
+    rows = []
+    for season in seasons[1:]:
+        earlier, now = train.filter(F.col("season") < season), train.filter(F.col("season") == season)
+        models = (modelling.fit_linear(earlier, LINEAR, CROP_LABEL),
+                  modelling.fit_forest(earlier, CROP_FEATURES, CROP_LABEL, FOREST_TREES, depth, 42))
+        linear, forest = (modelling.metrics(modelling.predict(m, now), CROP_LABEL).first() for m in models)
+        rows.append((season, earlier.count(), linear.n, linear.r2, linear.mae, forest.r2, forest.mae))
+    return spark.createDataFrame(rows, "season string, n_train bigint, n_test bigint, r2_lineal double, mae_lineal double, "
+                                       "r2_bosque double, mae_bosque double")
+
+
+def sensitivity_study(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
+    """What-if curves of the yield forest for every feature, with the size of each one's effect."""
+    plots, _, model = yield_forest(spark, root, depth=depth)
+    baseline = written(profiling.baseline(plots, CROP_FEATURES), f"{run_folder(spark, 'sensitivity_study')}/baseline")
+    return scenarios.sensitivity(model, baseline, CROP_FEATURES, steps=40)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milpa.operators import profiling, raster
 from milpa.session import run_folder
+from milpa.sources.sinks import written
 from milpa.sources.summaries import read_scene_summaries, write_scene_summaries
 from milpa.sources.tables import load_pixels, load_scenes
 
@@ -98,13 +99,13 @@ def pixel_quality_check(spark: SparkSession, root: str) -> DataFrame:
     return raster.quality_report(load_pixels(spark, root))
 
 
-def build_summaries(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
-    """One nested summary row per scene: metadata, band statistics map and NDVI block.
+def scene_figures(pixels: DataFrame) -> DataFrame:
+    """Every figure of every scene, from one aggregation over the pixels."""
+    return raster.scene_figures(raster.with_vegetation(raster.with_ndvi(pixels)), raster.BANDS)
 
-    All figures come from one aggregation over the pixels (:func:`raster.scene_figures`).
-    """
-    veg = raster.with_vegetation(raster.with_ndvi(pixels))
-    fig = raster.scene_figures(veg, raster.BANDS)
+
+def build_summaries(figures: DataFrame, scenes: DataFrame) -> DataFrame:
+    """One nested summary row per scene: metadata, band statistics map and NDVI block."""
     band_map = F.map_from_arrays(
         F.array(*[F.lit(b) for b in raster.BANDS]),
         F.array(*[F.struct(F.col(f"{b}__min").alias("min"), F.col(f"{b}__max").alias("max"),
@@ -113,14 +114,14 @@ def build_summaries(pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     ndvi = F.struct("computed", F.col("ndvi_min").alias("min"), F.col("ndvi_max").alias("max"),
                     F.col("ndvi_mean").alias("mean"), F.col("ndvi_std").alias("std"), "veg_threshold",
                     "vegetation_percent")
-    return (fig.join(scenes, "scene_id")
+    return (figures.join(scenes, "scene_id")
             .select("scene_id", "input", F.col("n_bands").alias("bands"), "width", "height", "crs", "transform",
                     band_map.alias("band_stats"), ndvi.alias("ndvi")))
 
 
 def scene_summary_json(spark: SparkSession, root: str) -> DataFrame:
     """Build every scene's summary, write one JSON document per scene and return the summaries."""
-    summaries = build_summaries(_pixels(spark, root), load_scenes(spark, root))
+    summaries = build_summaries(scene_figures(_pixels(spark, root)), load_scenes(spark, root))
     path = f"{run_folder(spark, 'scene_summaries')}/json"
     write_scene_summaries(summaries, path)
     return read_scene_summaries(spark, path).drop("_corrupt_record")
@@ -132,7 +133,7 @@ def scene_summary_readback(spark: SparkSession, root: str) -> DataFrame:
     Documents that fail to parse keep their text in ``_corrupt_record``; the job fails and names the
     folder when any document did not parse, instead of returning a partial table.
     """
-    summaries = build_summaries(_pixels(spark, root), load_scenes(spark, root))
+    summaries = build_summaries(scene_figures(_pixels(spark, root)), load_scenes(spark, root))
     path = f"{run_folder(spark, 'scene_summaries')}/json"
     write_scene_summaries(summaries, path)
     docs = read_scene_summaries(spark, path)
@@ -150,23 +151,19 @@ def scene_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     NDVI statistics, cover and the interpretation labels.
     """
     out = run_folder(spark, "scene_analysis_report")
-    # The distinct pixels feed four writes; they are computed once and kept (spilling to disk).
-    pixels = _pixels(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    # The distinct pixels feed five writes; they are computed once and kept (spilling to disk). In ranges of
+    # scene and tile, a task writes files for few scenes, and a large scene is still spread over many tasks.
+    pixels = (_pixels(spark, root).repartitionByRange("scene_id", "block_row", "block_col")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        return _scene_report(spark, pixels, load_scenes(spark, root), out)
+        figures = written(scene_figures(pixels), f"{out}/figures")
+        write_scene_summaries(build_summaries(figures, load_scenes(spark, root)), f"{out}/summaries")
+        veg = raster.with_vegetation(raster.with_ndvi(pixels))
+        for name, table in {"ndvi": veg.select(*raster.PIXEL_KEY, "ndvi"),
+                            "vegetation_mask": veg.select(*raster.PIXEL_KEY, "vegetated"),
+                            "rgb": raster.rgb_composite(pixels)}.items():
+            table.write.mode("overwrite").partitionBy("scene_id").parquet(f"{out}/{name}")
     finally:
         pixels.unpersist()
-
-
-def _scene_report(spark: SparkSession, pixels: DataFrame, scenes: DataFrame, out: str) -> DataFrame:
-    veg = raster.with_vegetation(raster.with_ndvi(pixels))
-    write_scene_summaries(build_summaries(pixels, scenes), f"{out}/summaries")
-    (veg.select("scene_id", "px_row", "px_col", "ndvi").write.mode("overwrite")
-     .partitionBy("scene_id").parquet(f"{out}/ndvi"))
-    (veg.select("scene_id", "px_row", "px_col", "vegetated").write.mode("overwrite")
-     .partitionBy("scene_id").parquet(f"{out}/vegetation_mask"))
-    raster.rgb_composite(pixels).write.mode("overwrite").partitionBy("scene_id").parquet(f"{out}/rgb")
-    # The figures are read back from the written NDVI table in one aggregation.
-    fig = raster.scene_figures(raster.with_vegetation(spark.read.parquet(f"{out}/ndvi")))
-    return fig.select("scene_id", "width", "height", "total_pixels", "ndvi_mean", "ndvi_std",
-                      "vegetated_pixels", "vegetation_percent", "mean_label", "variability_label")
+    return figures.select("scene_id", "width", "height", "total_pixels", "ndvi_mean", "ndvi_std",
+                          "vegetated_pixels", "vegetation_percent", "mean_label", "variability_label")

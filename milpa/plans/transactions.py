@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milpa.operators import profiling, transactions as tx_ops, windows
-from milpa.session import checkpoint_root
-from milpa.sources.sinks import write_results
-from milpa.sources.tables import load_landed, load_transactions
+from milpa.session import checkpoint_root, run_folder
+from milpa.sources.sinks import write_results, written
+from milpa.sources.tables import load_landed, load_transactions, normalise_transactions, read_table
 
 
 def transactions_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +50,8 @@ def global_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Overall figures over the last 60 seconds of event time."""
-    return tx_ops.recent_kpis(load_transactions(spark, root, ("ts", "amount")), "60 seconds")
+    rows = tx_ops.recent(read_table(spark, root, "txn_events"), "60 seconds")
+    return tx_ops.kpis(normalise_transactions(rows, ("ts", "amount")))
 
 
 def top_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -160,14 +163,15 @@ def transaction_report(spark: SparkSession, root: str, base: str | None = None,
 
     ``alto_valor`` (10 largest sales above 200), ``regiones`` (sales by region), ``fraude`` (users
     with more than 5 sales) and ``top_productos`` (5 best-selling products). The transactions are
-    read once and kept in memory (spilling to disk) for the four plans. The run folder defaults to
-    ``<checkpoint root>/transaction_report/<input folder name>``; rerunning it overwrites.
+    read once and kept in memory (spilling to disk) for the four plans. ``base`` defaults to
+    ``<checkpoint root>/transaction_report`` and ``run_id`` to the time in UTC, so earlier runs stay;
+    a run with the same id overwrites.
     """
     base = base or f"{checkpoint_root(spark)}/transaction_report"
-    run_id = run_id or root.rstrip("/").split("/")[-1]
+    run_id = run_id or datetime.now(UTC).strftime("%Y%m%d_%H%M%S")
     tx = load_transactions(spark, root).persist()
     try:
-        written = write_results({
+        saved = write_results({
             "alto_valor": tx_ops.top_transactions(tx, 200.0, 10),
             "regiones": tx_ops.sales_by(tx, "region"),
             "fraude": tx_ops.suspicious_users(tx, 5),
@@ -175,7 +179,32 @@ def transaction_report(spark: SparkSession, root: str, base: str | None = None,
         }, base, run_id)
     finally:
         tx.unpersist()
-    return spark.createDataFrame(written, "result_name string, rows bigint, path string")
+    return spark.createDataFrame(saved, "result_name string, rows bigint, path string")
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 products whose buyers overlap most with those of each product."""
+    return tx_ops.related_products(load_transactions(spark, root, ("user_id", "product_id")), 5)
+
+
+RUN_ROWS = "item string, num_transacciones bigint, total double, run_id string, result_name string"
+
+
+def save_daily_reports(tx: DataFrame, base: str) -> DataFrame:
+    """Save the report of every day in ``tx`` as CSV under ``base`` and return all runs found there.
+
+    Each run has a folder, with one for each of its results. Days that are in ``tx`` are replaced, other runs
+    stay.
+    """
+    (tx_ops.daily_reports(tx).repartition("run_id").write.partitionBy("run_id", "result_name").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("header", True).csv(base))
+    history = tx.sparkSession.read.schema(RUN_ROWS).option("header", True).csv(base)
+    return history.select("run_id", "result_name", "item", "num_transacciones", "total")
+
+
+def report_run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The daily sales reports of all days, run, saved and read back."""
+    return save_daily_reports(load_transactions(spark, root), f"{run_folder(spark, 'daily_reports')}/runs")
 
 
 _MONEY_SUM = "CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE)"
@@ -204,21 +233,23 @@ LAB_QUERIES = {
                min(ts) AS periodo_inicio, max(ts) AS periodo_fin
         FROM {{v}}""",
     "top_productos": f"""
-        SELECT product_id, count(*) AS ventas, {_MONEY_SUM} AS revenue
+        SELECT product_id, count(*) AS ventas, {_MONEY_SUM} AS revenue, {_MONEY_AVG} AS precio_promedio
         FROM {{v}} WHERE product_id IS NOT NULL
         GROUP BY product_id ORDER BY ventas DESC, product_id LIMIT 3""",
 }
 
 
-def transaction_lab_report(spark: SparkSession, root: str, view: str = "transacciones") -> DataFrame:
-    """The six lab results answered by SQL over one named view, each counted.
+def lab_results(spark: SparkSession, root: str, view: str = "transacciones") -> dict[str, DataFrame]:
+    """The six lab results, answered by SQL over one named view and written as tables in a run folder.
 
-    The counts are one lazy union of six ``count(*)`` plans, so the whole report is a single job.
+    The clean transactions are written first, so the six answers share one deduplication.
     """
-    load_transactions(spark, root).createOrReplaceTempView(view)
-    parts = [spark.sql(q.format(v=view)).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("result_name"), "rows") for name, q in LAB_QUERIES.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = run_folder(spark, "transaction_lab")
+    written(load_transactions(spark, root), f"{out}/{view}").createOrReplaceTempView(view)
+    return {name: written(spark.sql(q.format(v=view)), f"{out}/{name}") for name, q in LAB_QUERIES.items()}
+
+
+def transaction_lab_report(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of each of the six lab results, once they are written."""
+    rows = [(name, result.count()) for name, result in lab_results(spark, root).items()]
+    return spark.createDataFrame(rows, "result_name string, rows bigint")

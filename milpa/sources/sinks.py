@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_results(results: Mapping[str, DataFrame], base: str, run_id: str) -> list[tuple[str, int, str]]:
     """Write each result as CSV with a header to ``<base>/<run_id>/<name>.csv``, overwriting.
 
-    ``<name>.csv`` is a folder of part files, as Spark writes it. Each written result is read back
-    to count its rows, so the count reports what is on storage. A failed write raises.
+    ``<name>.csv`` is a folder of part files, as Spark writes it. Rows are counted while they are written.
+    A failed write raises.
     """
     out = []
     for name, df in results.items():
         path = f"{base.rstrip('/')}/{run_id}/{name}.csv"
-        df.write.mode("overwrite").option("header", True).csv(path)
-        spark: SparkSession = df.sparkSession
-        rows = spark.read.option("header", True).csv(path).count()
-        out.append((name, int(rows), path))
+        rows = Observation()
+        (df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).csv(path))
+        out.append((name, int(rows.get["rows"]), path))
     return out
 
 

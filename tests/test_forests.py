@@ -67,3 +67,35 @@ def test_forest_sizes_and_saved_model(spark):
     saved = jobs.model_save_load(spark, root, depth=3).select("plot_id", "tch_pred").collect()
     scored = modelling.predict(model, jobs.crops.with_status(plots, "score")).select("plot_id", "tch_pred").collect()
     assert dict(map(tuple, saved)) == dict(map(tuple, scored)) and saved
+
+
+def test_forecast_backtest_and_sensitivity(spark):
+    root = data_root("sf0.01")
+    plots, split, model = jobs.yield_forest(spark, root, depth=4)
+    checked = jobs.crops.quality_check(plots).toPandas()
+    lo, hi = split.filter("NOT is_test").agg(F.min("tch"), F.max("tch")).first()
+    season = checked["season"].max()
+    now = checked[checked["season"] == season]
+    pending = modelling.predict(model, jobs.crops.with_status(plots, "score")).select("plot_id", "tch_pred").toPandas()
+    value = now["tch"].fillna(now["plot_id"].map(pending.set_index("plot_id")["tch_pred"]))
+    expected = value.groupby(now["farm_id"]).mean()
+    found = jobs.season_yield_forecast(spark, root, depth=4).collect()
+    assert {r.farm_id for r in found} == set(now["farm_id"]) and {r.season for r in found} == {season}
+    assert sum(r.parcelas for r in found) == len(now) and sum(r.cosechadas for r in found) == now["tch"].notna().sum()
+    assert sum(r.sin_dato for r in found) == (now["tch"].isna() & (now["status"] == "reject")).sum()
+    for r in found:
+        mean = expected[r.farm_id]
+        assert (r.tch_previsto is None and math.isnan(mean)) or math.isclose(r.tch_previsto, mean)
+
+    tests = jobs.season_backtest(spark, root, depth=4).collect()
+    known = checked[checked["status"] == "train"]
+    assert [r.season for r in tests] == sorted(known["season"].unique())[1:]
+    assert all(r.n_train == (known["season"] < r.season).sum() and r.n_test == (known["season"] == r.season).sum() for r in tests)
+
+    curves = jobs.sensitivity_study(spark, root, depth=4).collect()
+    assert len(curves) == 240 and all(lo <= r.tch_pred <= hi for r in curves)
+    fertiliser = sorted((r.step, r.value, r.tch_pred) for r in curves if r.variable == "fertilizacion")
+    assert fertiliser == sorted(map(tuple, jobs.what_if(spark, root, depth=4).collect()))
+    for f in CROP_FEATURES:
+        ys = [r.tch_pred for r in curves if r.variable == f]
+        assert {r.efecto for r in curves if r.variable == f} == {max(ys) - min(ys)}

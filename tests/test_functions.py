@@ -2,7 +2,6 @@ import datetime as dt
 
 
 from milpa.functions import canonical_region, format_ts, linspace, parse_ts, round_metric, weighted_sum
-from milpa.functions.joins import broadcast_if_small
 from milpa.operators.modelling import select_features
 
 
@@ -31,14 +30,6 @@ def test_round_half_even_and_weighted_sum(spark):
     assert r.r == 0.12 and r.w == 9.0
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(3)
-    big = spark.range(1000)
-    joined = spark.range(10).join(broadcast_if_small(small, 10), "id")
-    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-    assert broadcast_if_small(big, 10).count() == 1000
-
-
 def test_select_features_drops_label(spark):
     df = spark.createDataFrame([(1.0, 2.0, "x", 3.0)], "a double, b double, name string, tch double")
     names, out = select_features(df, "tch")

@@ -59,7 +59,7 @@ def test_repeated_pixels_collapse(spark):
 
 def test_summary_round_trip(spark):
     root = data_root("sf0.01")
-    written = jobs.build_summaries(jobs._pixels(spark, root), jobs.load_scenes(spark, root))
+    written = jobs.build_summaries(jobs.scene_figures(jobs._pixels(spark, root)), jobs.load_scenes(spark, root))
     back = jobs.scene_summary_readback(spark, root)
     assert sorted(map(repr, written.collect())) == sorted(map(repr, back.collect()))
 
@@ -138,3 +138,28 @@ def test_ranking_ties_share_a_rank(spark):
                                    "scene_id bigint, input string, captured_at timestamp")
     out = [(r.rank, r.scene_id) for r in raster.cover_ranking(cover, stats, scenes).collect()]
     assert out == [(1, 1), (2, 2), (2, 3), (4, 4)]
+
+
+def test_very_large_scene_and_scene_without_ndvi(spark):
+    side = 60_001
+    rows = [(1, 0, 0, 1, 1, 5, 1, 15, 255), (1, side - 1, side - 1, 1, 1, 5, 1, 15, 255), (2, 0, 0, 1, 1, None, 1, 5, 255)]
+    pixels = _px(spark, rows)
+    found = {r.scene_id: r for r in raster.quality_report(pixels).collect()}
+    assert found[1].missing_pixels == side * side - 2
+    figures = {r.scene_id: r for r in jobs.scene_figures(pixels).collect()}
+    assert (figures[1].width, figures[1].height, figures[2].computed) == (side, side, False)
+    classes = raster.ndvi_classes(raster.with_ndvi(pixels)).collect()
+    assert [(r.scene_id, r.ndvi_class) for r in classes] == [(s, c) for s in (1, 2) for c, _ in raster.NDVI_CLASSES]
+    assert [r.pixels for r in classes] == [0, 0, 0, 2, 0, 0] + [0] * 6
+    assert all(r.percent is None for r in classes[6:])
+
+
+def test_analysis_report_types_and_figures(spark):
+    root = data_root("sf0.01")
+    report = jobs.scene_analysis_report(spark, root)
+    assert dict(report.dtypes) == {
+        "scene_id": "bigint", "width": "bigint", "height": "bigint", "total_pixels": "bigint", "ndvi_mean": "double",
+        "ndvi_std": "double", "vegetated_pixels": "bigint", "vegetation_percent": "double", "mean_label": "string",
+        "variability_label": "string"}
+    cover = {r.scene_id: r.vegetated_pixels for r in jobs.vegetation_cover(spark, root).collect()}
+    assert {r.scene_id: r.vegetated_pixels for r in report.collect()} == cover

@@ -172,3 +172,62 @@ def test_any_spelling_gives_the_same_totals(spark, spelling):
     rows = [(1, T0, "u", "p", 10.0, spelling), (2, T0, "u", "p", 5.5, "Norte")]
     out = ops.sales_by(normalise_transactions(_tx(spark, rows))).collect()
     assert [(r.region, r.num_transacciones, r.total_ventas) for r in out] == [("Norte", 2, 15.5)]
+
+
+def test_lab_results_are_written_with_all_their_columns(spark):
+    root = data_root("odd")
+    results = jobs.lab_results(spark, root)
+    tx = jobs.transactions_scan(spark, root)
+    expected = {"alto_valor": ops.high_value(tx), "ventas_region": ops.sales_by(tx), "ventas_segundo": ops.sales_per_second(tx, 20),
+                "usuarios_sospechosos": ops.suspicious_users(tx, 3), "kpis": ops.kpis(tx), "top_productos": ops.top_products(tx, 3)}
+    for name, frame in expected.items():
+        assert results[name].dtypes == frame.dtypes
+        assert sorted(map(str, results[name].collect())) == sorted(map(str, frame.collect()))
+
+
+def test_sql_over_view_equals_the_grouped_frame(spark):
+    root = data_root("odd")
+    tx = jobs.transactions_scan(spark, root).filter("region IS NOT NULL")
+    expected = (tx.groupBy(F.to_date("ts").alias("dia"), "region").agg(
+        F.count("*"), F.sum(F.col("amount").cast("decimal(20,2)")).cast("double")))
+    assert sorted(map(str, map(tuple, jobs.sql_over_view(spark, root).collect()))) == sorted(map(str, map(tuple, expected.collect())))
+
+
+def test_recent_rows_are_filtered_in_the_scan(spark):
+    plan = jobs.recent_kpis(spark, data_root("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan
+    assert ops.recent(jobs.transactions_scan(spark, data_root("odd")).limit(0)).count() == 0
+
+
+def plain_related(rows):
+    buyers = {}
+    for user, product in rows:
+        buyers.setdefault(product, set()).add(user)
+    result = []
+    for a, users in buyers.items():
+        others = [(-len(users & buyers[b]) / len(users | buyers[b]), -len(users & buyers[b]), b)
+                  for b in buyers if b != a and users & buyers[b]]
+        result += [(a, i + 1, b, -n, -s) for i, (s, n, b) in enumerate(sorted(others)[:5])]
+    return sorted(result)
+
+
+def test_related_products(spark):
+    root = data_root("odd")
+    rows = [(r.user_id, r.product_id) for r in jobs.transactions_scan(spark, root).dropna(subset=["user_id", "product_id"]).collect()]
+    assert sorted(map(tuple, jobs.related_products(spark, root).collect())) == plain_related(rows)
+
+
+def test_daily_reports_replace_their_own_run_only(spark, scratch_dir):
+    tx = jobs.transactions_scan(spark, data_root("odd"))
+    whole = sorted(map(str, jobs.save_daily_reports(tx, scratch_dir).collect()))
+    day = tx.filter("to_date(ts) = DATE'2024-03-05'")
+    assert sorted(map(str, jobs.save_daily_reports(day, scratch_dir).collect())) == whole
+    runs = [r for r in jobs.save_daily_reports(day, scratch_dir).filter("run_id = '20240306_000000'").collect()]
+    regions = {r.item: (r.num_transacciones, r.total) for r in runs if r.result_name == "regiones"}
+    assert regions == {r.region: (r.num_transacciones, r.total_ventas) for r in ops.sales_by(day).collect()}
+    top = [(int(r.item), r.total) for r in runs if r.result_name == "alto_valor"]
+    assert sorted(top) == sorted((r.txn_id, r.amount) for r in ops.top_transactions(day, 200.0, 10).collect())
+    users = {r.item for r in runs if r.result_name == "fraude"}
+    assert users == {r.user_id for r in ops.suspicious_users(day, 5).collect()}
+    products = {r.item for r in runs if r.result_name == "top_productos"}
+    assert products == {r.product_id for r in ops.top_products(day, 5).collect()}
