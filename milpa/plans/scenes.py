@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.operators import profiling, raster
+from milpa.operators import patches, profiling, raster
 from milpa.session import run_folder
 from milpa.sources.sinks import written
 from milpa.sources.summaries import read_scene_summaries, write_scene_summaries
@@ -88,6 +88,11 @@ def ndvi_overview_grid(spark: SparkSession, root: str) -> DataFrame:
     return raster.overview_grid(_veg(spark, root))
 
 
+def vegetation_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Every connected patch of vegetation with its size, ground area, mean NDVI and map position."""
+    return patches.vegetation_patches(_veg(spark, root), load_scenes(spark, root))
+
+
 def scene_cover_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Scenes ranked by vegetation cover, greenest first."""
     veg = _veg(spark, root)

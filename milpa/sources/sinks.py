@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from milpa.session import run_folder
+
 
 def write_results(results: Mapping[str, DataFrame], base: str, run_id: str) -> list[tuple[str, int, str]]:
     """Write each result as CSV with a header to ``<base>/<run_id>/<name>.csv``, overwriting.
@@ -27,3 +29,12 @@ def written(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to ``path`` and return the written table, so that later steps don't work it out again."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` once to a new folder in the cluster's shared place and return the written table.
+
+    Later steps then read finished files: they survive lost executors, see the same rows however
+    often they run, and a join with the table can be split where one key is very frequent.
+    """
+    return written(frame, f"{run_folder(frame.sparkSession, job)}/rows")

@@ -163,3 +163,48 @@ def test_analysis_report_types_and_figures(spark):
         "variability_label": "string"}
     cover = {r.scene_id: r.vegetated_pixels for r in jobs.vegetation_cover(spark, root).collect()}
     assert {r.scene_id: r.vegetated_pixels for r in report.collect()} == cover
+
+
+def flood(cells):
+    """Patches of a set of (row, col) by walking from neighbour to neighbour."""
+    left, found = set(cells), []
+    while left:
+        edge = [min(left)]
+        left.remove(edge[0])
+        patch = []
+        while edge:
+            r, c = edge.pop()
+            patch.append((r, c))
+            for cell in ((r + 1, c), (r - 1, c), (r, c + 1), (r, c - 1)):
+                if cell in left:
+                    left.remove(cell)
+                    edge.append(cell)
+        found.append(patch)
+    return found
+
+
+def test_vegetation_patches(spark):
+    root = data_root("sf0.001")
+    veg = jobs._veg(spark, root).filter("vegetated").collect()
+    transform = {r.scene_id: r.transform for r in jobs.load_scenes(spark, root).collect()}
+    ndvi = {(r.scene_id, r.px_row, r.px_col): r.ndvi for r in veg}
+    expected = {}
+    for scene in {r.scene_id for r in veg}:
+        x0, dx, _, y0, _, dy = transform[scene]
+        for patch in flood({(r.px_row, r.px_col) for r in veg if r.scene_id == scene}):
+            n = len(patch)
+            expected[(scene, *min(patch))] = (n, n * dx * -dy, sum(ndvi[scene, r, c] for r, c in patch) / n,
+                                             x0 + (sum(c for _, c in patch) / n + 0.5) * dx, y0 + (sum(r for r, _ in patch) / n + 0.5) * dy)
+    found = {tuple(r[:3]): tuple(r[3:]) for r in jobs.vegetation_patches(spark, root).collect()}
+    assert set(found) == set(expected)
+    assert all(found[k] == pytest.approx(expected[k], rel=1e-9) for k in found)
+
+
+def test_a_long_winding_patch_is_one(spark):
+    # Made up: a spiral-like path that turns at every other row, and a pixel that only touches a corner.
+    cells = [(r, c) for r in range(0, 40, 2) for c in range(30)] + [(r, 29 if r % 4 == 1 else 0) for r in range(1, 39, 2)]
+    cells += [(39, 30)]
+    veg = spark.createDataFrame([(1, r, c, 0.5, True) for r, c in cells], "scene_id bigint, px_row int, px_col int, ndvi double, vegetated boolean")
+    scenes = spark.createDataFrame([(1, [0.0, 2.0, 0.0, 0.0, 0.0, -2.0])], "scene_id bigint, transform array<double>")
+    found = jobs.patches.vegetation_patches(veg, scenes).collect()
+    assert sorted(r.pixels for r in found) == [1, len(cells) - 1]
