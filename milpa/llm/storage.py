@@ -1,23 +1,12 @@
-"""Reading the corpus tables and cutting long lineages through tables in the shared folder."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milpa.session import run_folder, table_path
+from milpa.session import table_path
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """Write ``frame`` once to the cluster's shared folder and return the written table.
-
-    Later steps then read finished files: they survive lost executors, see the same rows however
-    often they run, and a join with the table can be split where one key is very frequent.
-    """
-    path = f"{run_folder(frame.sparkSession, job)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
