@@ -24,15 +24,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, streaming state and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset (a local session), the
-    folder falls back to ``<spark.sql.warehouse.dir>/_milpa`` and is registered as the checkpoint
-    directory, so that ``DataFrame.checkpoint()`` and the streaming jobs agree on one place.
+    The cluster names it in ``spark.checkpoint.dir``; without one, jobs there fail rather than write to
+    disks that executors don't share. In a local session the folder falls back to
+    ``<spark.sql.warehouse.dir>/_milpa`` and is registered as the checkpoint directory, so that
+    ``DataFrame.checkpoint()`` and the streaming jobs agree on one place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_milpa"
         if context is not None:
