@@ -5,6 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the library too, from wherever the tests are started.
+LIBRARY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [LIBRARY, os.environ.get("PYTHONPATH")]))
+
+
 def data_root(scale: str = "sf0.01") -> str:
     base = os.environ["TEST_DATA_DIR"]
     return os.path.join(base, scale)
