@@ -1,9 +1,9 @@
 """The language of a text, told by which language's sample compresses it best.
 
-For each language a sample of labelled texts becomes a raw-content dictionary of the zstandard
-compressor. A text is encoded once with every dictionary: the words and endings it shares with a sample
-cost a short reference there and plain bytes elsewhere. Only words count, in lower case. The dictionary with the smallest output names the
-language, and a text that two languages encode almost equally well is rejected.
+For each language a sample of labelled texts becomes a raw-content dictionary of the zstandard compressor. A
+text is encoded once with every dictionary: the words and endings it shares with a sample cost a short reference
+there and plain bytes elsewhere. Only words count, in lower case. The dictionary with the smallest output names
+the language, and a text that two languages encode almost equally well is rejected.
 """
 
 from __future__ import annotations

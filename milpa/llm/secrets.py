@@ -53,7 +53,8 @@ def _spans(found: DataFrame) -> DataFrame:
     """``row``, ``kind``, ``start`` and ``end`` of each match; a running sum turns lengths into places."""
     kinds = F.explode(F.create_map(*[x for kind in PATTERNS for x in (F.lit(kind), F.col(kind))]))
     each = (found.select("row", kinds.alias("kind", "matches"))
-            .select("row", "kind", F.posexplode("matches").alias("number", "match")).select("row", "kind", "number", "match.*"))
+            .select("row", "kind", F.posexplode("matches").alias("number", "match"))
+            .select("row", "kind", "number", "match.*"))
     along = Window.partitionBy("row", "kind").orderBy("number")
     return (each.withColumn("end", F.sum(F.col("before") + F.col("length")).over(along)).where("counts")
             .select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end"))
