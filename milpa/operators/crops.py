@@ -56,7 +56,8 @@ def season_forecast(checked: DataFrame, predicted: DataFrame, season: str, label
             .unionByName(predicted.filter(F.col("season") == season)
                          .select("farm_id", nothing.alias("_real"), F.col("tch_pred").alias("_pred"))))
     return (each.groupBy("farm_id")
-            .agg(F.count(F.lit(1)).alias("parcelas"), F.count("_real").alias("cosechadas"), F.count("_pred").alias("estimadas"),
+            .agg(F.count(F.lit(1)).alias("parcelas"), F.count("_real").alias("cosechadas"),
+                 F.count("_pred").alias("estimadas"),
                  F.avg("_real").alias("tch_real"), F.avg(F.coalesce("_real", "_pred")).alias("tch_previsto"))
             .select("farm_id", F.lit(season).alias("season"), "parcelas", "cosechadas", "estimadas",
                     (F.col("parcelas") - F.col("cosechadas") - F.col("estimadas")).alias("sin_dato"),

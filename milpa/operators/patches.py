@@ -34,10 +34,11 @@ def vegetation_patches(veg_pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
     first = F.min(F.struct("px_row", "start"))
     patches = (runs.join(roots, "id", "left").groupBy("scene_id", F.coalesce("root", "id").alias("_patch"))
-               .agg(first.alias("first"), F.sum("n").alias("pixels"), F.sum("ndvi").alias("ndvi"), F.sum("cols").alias("cols"),
+               .agg(first.alias("first"), F.sum("n").alias("pixels"), F.sum("ndvi").alias("ndvi"),
+                    F.sum("cols").alias("cols"),
                     F.sum(F.col("px_row").cast("bigint") * F.col("n")).alias("rows")))
-    place = scenes.select("scene_id", *[F.col("transform")[i].alias(name) for i, name in enumerate(("x0", "dx", "_", "y0", "_", "dy"))
-                                        if name != "_"])
+    place = scenes.select("scene_id", *[F.col("transform")[i].alias(name)
+                                        for i, name in ((0, "x0"), (1, "dx"), (3, "y0"), (5, "dy"))])
     # The last element of the transform is negative: rows count downwards.
     return patches.join(place, "scene_id").select(
         "scene_id", F.col("first.px_row").alias("first_row"), F.col("first.start").alias("first_col"), "pixels",

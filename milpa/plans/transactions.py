@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milpa.operators import profiling, transactions as tx_ops, windows
 from milpa.session import checkpoint_root, run_folder
@@ -136,7 +135,8 @@ def burst_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def region_peak_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the 10-second window with the highest revenue."""
-    return windows.peak_windows(windows.tumbling_sales(load_transactions(spark, root, ("ts", "amount", "region")), "10 seconds"))
+    sales = load_transactions(spark, root, ("ts", "amount", "region"))
+    return windows.peak_windows(windows.tumbling_sales(sales, "10 seconds"))
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:

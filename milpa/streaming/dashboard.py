@@ -56,7 +56,8 @@ def dashboard_updates(path: str, span: str = SPAN, k: int = 3):
     def update(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
         version, before = f"{path}/version={batch_id}", _before(spark, path, batch_id)
-        totals = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast(MONEY)).alias("total"))
+        totals = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
+                                                 F.sum(F.col("amount").cast(MONEY)).alias("total"))
         last = fresh.select("ts", "amount")
         if before is not None:
             totals = totals.unionByName(spark.read.schema(TOTALS).parquet(f"{path}/version={before}/totals"))
