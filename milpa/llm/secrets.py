@@ -23,8 +23,8 @@ MIN_ASSIGNED = 6
 # Runs of these can't hold a shorter match that starts later, so the least length is part of the form.
 ACCESS_ID = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
-# With a capital in it, as keys in base 64 have, and hexadecimal digests don't.
-BARE_SECRET = r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,64}+={0,2}+(?![A-Za-z0-9+/_=-])"
+# With a capital in it, as keys in base 64 have, and hexadecimal digests don't. A name and '=' may stand before it.
+BARE_SECRET = r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]*+[A-Z])[A-Za-z0-9+/]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])"
 ADDRESS = r"(?<![a-z0-9+])[a-z][a-z0-9+]*+://[^\s\"'<>]+"
 
 # Kinds in the order in which spans that start together are listed.

@@ -49,6 +49,15 @@ def test_weak_candidates_need_their_complements(spark):
                      6: ["endpoint", "assign"], 7: ["access"], 8: ["access"]}
 
 
+def test_assigned_and_long_secrets_beside_an_identifier(spark):
+    long = "Ab3/" * 21 + "xY=="
+    texts = [f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={BARE}\n", f"{KEY} AccountKey={long};", f"AccountKey={long};"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in found_secrets(frame).collect()}
+    assert len(long) == 88
+    assert found == {0: [("access", KEY), ("secret", BARE)], 1: [("access", KEY), ("secret", long)], 2: []}
+
+
 def test_empty_table_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, KEY), (1, KEY), (None, KEY)], "doc_id int, text string")
     assert [len(r.spans) for r in found_secrets(frame).collect()] == [1, 1, 1]
