@@ -3,7 +3,8 @@
 Texts become templates: numbers, quantities and names turn into typed placeholders. Windows of template
 words are hashed and joined with those of the benchmark. Windows that match along one alignment of a
 document with a question must also agree on their slots: what the question calls by one value, the
-document must call by one value too. A question counts as leaked once enough of its windows match so.
+document must call by one value too. Windows that hold a slot where it doesn't are left out, unless they
+repeat the question word for word. A question counts as leaked once enough of its windows match so.
 """
 
 from __future__ import annotations
@@ -74,6 +75,12 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return telling.join(sizes, "item_id")
 
 
+def _clashing(slots: Column, changed: Column) -> Column:
+    """The values of a question for which a document has several; one of these at least is among ``changed``."""
+    return F.transform(F.filter(slots, lambda s: F.exists(
+        changed, lambda c: (c["asked"] == s["asked"]) & (c["found"] != s["found"]))), lambda s: s["asked"])
+
+
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items each document contains: ``doc_id``, ``item_id`` and figures, a row for each pair.
 
@@ -94,14 +101,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .alias("shift"), F.arrays_zip(F.col("asked"), found.alias("found")).alias("slots"))
         for i in range(passes)])
     # An alignment has each window of the item once at most, so its slots are few.
-    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
     aligned = (hits.groupBy("key", "doc_id", "item_id", "item_windows", "shift")
-               .agg(F.collect_set("item_place").alias("places"), slots.alias("slots"))
-               .where(F.size(F.array_distinct("slots.asked")) == F.size("slots")))
-    return (aligned.withColumn("altered", F.exists("slots", lambda s: s["asked"] != s["found"]))
-            .select("*", F.explode("places").alias("place"))
+               .agg(F.collect_set(F.struct("item_place", "slots")).alias("hits"))
+               .withColumn("slots", F.array_distinct(F.flatten("hits.slots")))
+               .withColumn("changed", F.filter("slots", lambda s: s["asked"] != s["found"]))
+               .withColumn("clashing", _clashing(F.col("slots"), F.col("changed"))))
+    agreeing = F.filter("hits", lambda h: ~F.arrays_overlap(h["slots"]["asked"], F.col("clashing"))
+                        | F.forall(h["slots"], lambda s: s["asked"] == s["found"]))
+    return (aligned.withColumn("altered", F.size("changed") > 0)
+            .select("*", F.explode(agreeing).alias("hit"))
             .groupBy("key", "doc_id", "item_id", "item_windows")
-            .agg(F.count_distinct("place").alias("windows"), F.bool_or("altered").alias("altered"))
+            .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"))
             .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), "item_windows")))
 
 

@@ -26,12 +26,29 @@ def test_finds_exact_and_altered_questions(spark):
              FILLER + altered, FILLER, None, "", "5 6 7 8 9 10 11 12 13 14 15 16 17 18 19", QUESTION[:30], mixed]
     docs, items = frames(spark, texts)
     found = {(r.doc_id, r.item_id): r for r in leaked_items(docs, items).collect()}
-    assert {(0, 1), (1, 1), (2, 1)} == set(found)
+    assert {(0, 1), (1, 1), (2, 1), (8, 1)} == set(found)
     assert not found[0, 1].altered and found[2, 1].altered
     assert found[0, 1].windows == found[0, 1].item_windows
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7]
+
+
+def found_in(spark, question, texts):
+    """The places in ``texts`` of those that contain ``question``."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, question)], "item_id int, text string")
+    return sorted(r.doc_id for r in leaked_items(docs, items).collect())
+
+
+def test_a_clash_costs_only_the_windows_that_hold_it(spark):
+    question = ("the shop sells 3 pens to a boy who likes to draw ships and boats on old paper before "
+                "his sister buys 3 books about the sea")
+    texts = [question.replace("3 books", "8 books"), question.replace("3 pens", "4 pens").replace("3 books", "5 books")]
+    assert found_in(spark, question, texts) == [0, 1]
+    # Here every window holds the number that clashes.
+    short = "the 3 pens cost as much as the 3 books in the shop"
+    assert found_in(spark, short, [short.replace("3 pens", "4 pens").replace("3 books", "5 books")]) == []
 
 
 def test_passes_and_repeated_documents(spark, monkeypatch):
