@@ -1,7 +1,8 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
 Texts become templates: numbers, quantities and names turn into typed placeholders. Windows of template
-words are hashed and joined with those of the benchmark. Windows that match along one alignment of a
+words are hashed and joined with those of the benchmark. A second set of windows keeps names as words, for
+copies in which case or line breaks hide the names. Windows that match along one alignment of a
 document with a question must also agree on their slots: what the question calls by one value, the
 document must call by one value too. Windows that hold a slot where it doesn't are left out, unless they
 repeat the question word for word. A question counts as leaked once enough of its windows match so.
@@ -19,7 +20,7 @@ from milpa.llm.storage import read_corpus
 from milpa.sources.sinks import stored
 
 WINDOW = 8
-# Matching windows that make a leak; a question with fewer windows must match in all.
+# Matching windows that make a leak; a question with fewer telling windows must match in all of those.
 MIN_WINDOWS = 5
 # A window with fewer plain words than this could match any list of numbers or names.
 MIN_PLAIN_WORDS = 5
@@ -28,18 +29,32 @@ WINDOWS_PER_PASS = 200_000
 
 # Put before names, so that they can be told apart once the text is in lower case.
 NAME_MARK = ""
-# A capitalised word within a sentence.
+# A capitalised word within a sentence. It is a name wherever the text has it, unless it occurs in lower case too.
 NAME_START = r"(?<=[\p{Ll}\p{Nd},;] )(?=\p{Lu}\p{Ll})"
 UNITS = ("%|°c|°f|km/h|mph|km|cm|mm|m|miles?|feet|ft|inches|kg|mg|g|pounds?|lbs?|oz|tons?|ml|l|liters?|litres?|"
          "hours?|h|minutes?|min|seconds?|s|days?|weeks?|months?|years?|dollars?|euros?|cents?|usd|eur|percent")
 NUMBER = r"\p{Nd}+(?:[.,]\p{Nd}+)*"
-TOKEN = rf"[$€£]?{NUMBER}(?:[ -]?(?:{UNITS})(?![\p{{L}}\p{{Nd}}]))?|{NAME_MARK}?[\p{{L}}\p{{M}}]+"
+TOKEN = rf"[$€£]?{NUMBER}(?:[ -]?(?iu:{UNITS})(?![\p{{L}}\p{{Nd}}]))?|{NAME_MARK}?[\p{{L}}\p{{M}}]+"
 
 
-def _tokens(text: Column) -> Column:
-    """Words, numbers and quantities (a number with its unit) of a text, in lower case."""
-    marked = F.lower(F.regexp_replace(text, NAME_START, NAME_MARK))
-    return F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))
+def _with_tokens(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``tokens``: words, numbers and quantities (a number with its unit), in lower case, names marked."""
+    marked = F.regexp_replace("text", NAME_START, NAME_MARK)
+    names = F.transform(F.filter("raw", lambda t: t.startswith(NAME_MARK)), lambda t: F.lower(_unmarked(t)))
+
+    def token(t: Column) -> Column:
+        low = F.lower(t)
+        return F.when((t != low) & F.array_contains("names", low), F.concat(F.lit(NAME_MARK), low)).otherwise(low)
+
+    # Using ``names`` twice keeps Spark from working them out for every token.
+    return (texts.withColumn("raw", F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))).drop("text")
+            .withColumn("names", F.array_except(names, "raw"))
+            .withColumn("tokens", F.when(F.size("names") > 0, F.transform("raw", token))
+                        .otherwise(F.transform("raw", F.lower))).drop("raw", "names"))
+
+
+def _unmarked(token: Column) -> Column:
+    return F.translate(token, NAME_MARK, "")
 
 
 def _template_word(token: Column) -> Column:
@@ -50,29 +65,60 @@ def _template_word(token: Column) -> Column:
             .otherwise("<quantity>"))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``tokens`` and ``windows``, the hash of each run of WINDOW template words.
+def _hashes(words: str, length: int) -> Column:
+    """The hash of ``length`` words from each place on; at the end of the text, of those that are left.
 
     Using ``words`` both for the starts and in the slices keeps Spark from working it out for every window.
-    Explode ``windows`` with its outer form, which puts no filter on their number below all this.
     """
-    last = F.size("words") - (WINDOW - 1)
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return (texts.withColumn("tokens", _tokens(F.col("text"))).drop("text")
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
+
+
+def _windows(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``tokens`` and ``windows``, hashes of WINDOW words from each place on.
+
+    First those of template words, then, if the text has names, those with names as words; the place is the
+    position modulo the number of tokens. Explode ``windows`` with its outer form, which puts no filter on
+    their number below all this.
+    """
+    none = F.array().cast("array<bigint>")
+    return (_with_tokens(texts)
             .withColumn("words", F.transform("tokens", lambda t: F.xxhash64(_template_word(t))))
-            .withColumn("windows", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
-            .drop("words"))
+            .withColumn("named", F.when(F.exists("tokens", lambda t: t.startswith(NAME_MARK)), F.transform(
+                "tokens", lambda t: F.xxhash64(_template_word(_unmarked(t))))).otherwise(none))
+            .withColumn("windows", F.concat(_hashes("words", WINDOW), _hashes("named", WINDOW)))
+            .drop("words", "named"))
+
+
+def _place(position: str) -> Column:
+    return F.col(position) % F.size("tokens")
+
+
+def _found(length: Column | int) -> Column:
+    """``length`` tokens from ``place`` on, without marks."""
+    return F.transform(F.slice("tokens", F.col("place") + 1, length), _unmarked)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of ``benchmark(item_id, text)``: hash, place, tokens, and how many their item has."""
+    """Windows of ``benchmark(item_id, text)``: hash, place, tokens, and how many their item has.
+
+    ``telling`` windows have enough plain words besides names. The item is found when all of these match, which
+    ``needed`` counts, or MIN_WINDOWS of any. In an item without them, names count as plain words.
+    """
     found = _windows(benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct())
-    window = found.select("item_id", "tokens", F.posexplode_outer("windows").alias("item_place", "window"))
-    asked = F.slice("tokens", F.col("item_place") + 1, WINDOW)
-    plain = F.size(F.filter(asked, lambda t: _template_word(t) == t))
-    telling = window.select("window", "item_id", "item_place", asked.alias("asked")).where(plain >= MIN_PLAIN_WORDS)
-    sizes = telling.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
-    return telling.join(sizes, "item_id")
+    asked = F.slice("tokens", F.col("place") + 1, WINDOW)
+    plain = F.size(F.filter("marked", lambda t: _template_word(t) == t))
+    words = F.size(F.filter("asked", lambda t: _template_word(t) == t))
+    window = (found.select("item_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+              .withColumn("place", _place("position")).withColumn("marked", asked).withColumn("asked", _found(WINDOW))
+              .where(F.size("asked") == WINDOW).withColumn("telling", plain >= MIN_PLAIN_WORDS)
+              .where(F.col("telling") | (F.col("position") >= F.size("tokens")) & (words >= MIN_PLAIN_WORDS))
+              .select("window", "item_id", F.col("place").alias("item_place"), "asked", "telling").distinct())
+    sizes = window.groupBy("item_id").agg(
+        F.count_distinct("item_place").alias("item_windows"),
+        F.count_distinct(F.when(F.col("telling"), F.col("item_place"))).alias("needed"))
+    return (window.join(sizes, "item_id").withColumn("telling", F.col("telling") | (F.col("needed") == 0))
+            .withColumn("needed", F.when(F.col("needed") == 0, F.col("item_windows")).otherwise(F.col("needed"))))
 
 
 def _clashing(slots: Column, changed: Column) -> Column:
@@ -84,7 +130,7 @@ def _clashing(slots: Column, changed: Column) -> Column:
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items each document contains: ``doc_id``, ``item_id`` and figures, a row for each pair.
 
-    ``windows`` of the item's ``item_windows`` telling windows match, and ``altered`` says that some slot
+    ``windows`` of the item's ``item_windows`` windows match, and ``altered`` says that some slot
     has another value than in the benchmark. ``key`` is the document's :func:`~milpa.llm.keys.document_key`. Case, line
     breaks and punctuation don't matter. Null texts contain nothing; items without an id, a text or a
     telling window are never found. Repeated items and documents count once. Only ``doc_id``, ``text``
@@ -93,16 +139,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = stored(benchmark_windows(benchmark), "decontamination")
     passes = max(1, -(-wanted.count() // WINDOWS_PER_PASS))
     texts = documents.select("doc_id", "text", document_key().alias("key"))
-    seen = _windows(texts).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("place", "window"))
-    found = F.slice("tokens", F.col("place") + 1, WINDOW)
+    seen = _windows(texts).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+    item = ["key", "doc_id", "item_id", "item_windows", "needed"]
     hits = reduce(DataFrame.unionByName, [
         seen.join(F.broadcast(wanted.where(F.pmod("window", F.lit(passes)) == i)), "window")
-        .select("key", "doc_id", "item_id", "item_windows", "item_place", (F.col("place") - F.col("item_place"))
-                .alias("shift"), F.arrays_zip(F.col("asked"), found.alias("found")).alias("slots"))
+        .withColumn("place", _place("position")).withColumn("found", _found(WINDOW))
+        .select(*item, "item_place", "telling", (F.col("place") - F.col("item_place")).alias("shift"),
+                F.arrays_zip("asked", "found").alias("slots"))
         for i in range(passes)])
     # An alignment has each window of the item once at most, so its slots are few.
-    aligned = (hits.groupBy("key", "doc_id", "item_id", "item_windows", "shift")
-               .agg(F.collect_set(F.struct("item_place", "slots")).alias("hits"))
+    aligned = (hits.groupBy(*item, "shift")
+               .agg(F.collect_set(F.struct("item_place", "telling", "slots")).alias("hits"))
                .withColumn("slots", F.array_distinct(F.flatten("hits.slots")))
                .withColumn("changed", F.filter("slots", lambda s: s["asked"] != s["found"]))
                .withColumn("clashing", _clashing(F.col("slots"), F.col("changed"))))
@@ -110,9 +157,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         | F.forall(h["slots"], lambda s: s["asked"] == s["found"]))
     return (aligned.withColumn("altered", F.size("changed") > 0)
             .select("*", F.explode(agreeing).alias("hit"))
-            .groupBy("key", "doc_id", "item_id", "item_windows")
-            .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"))
-            .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), "item_windows")))
+            .groupBy(*item)
+            .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"),
+                 F.count_distinct(F.when(F.col("hit.telling"), F.col("hit.item_place"))).alias("told"))
+            .where((F.col("windows") >= MIN_WINDOWS) | (F.col("told") >= F.col("needed"))).drop("needed", "told"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -51,6 +51,18 @@ def test_a_clash_costs_only_the_windows_that_hold_it(spark):
     assert found_in(spark, short, [short.replace("3 pens", "4 pens").replace("3 books", "5 books")]) == []
 
 
+def test_names_at_the_start_of_sentences(spark):
+    question = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    texts = [question.replace("Tom", "Maria"), FILLER + "in The Hague. " + question.replace("Tom", "Mia"), FILLER]
+    assert found_in(spark, question, texts) == [0, 1]
+
+
+def test_case_and_line_breaks_hide_no_names(spark):
+    question = "On Monday a girl called Anna meets Peter, Maria and Paul near Berlin to sell 4 cakes"
+    texts = [question.lower(), question.upper(), question.replace(" ", "\n"), question.lower().replace("4", "6")]
+    assert found_in(spark, question, texts) == [0, 1, 2, 3]
+
+
 def test_passes_and_repeated_documents(spark, monkeypatch):
     docs, items = frames(spark, [QUESTION, FILLER])
     whole = leaked_items(docs, items).collect()
