@@ -6,10 +6,13 @@ copies in which case or line breaks hide the names. Windows that match along one
 document with a question must also agree on their slots: what the question calls by one value, the
 document must call by one value too. Windows that hold a slot where it doesn't are left out, unless they
 repeat the question word for word. A question counts as leaked once enough of its windows match so.
+Questions too short or too full of numbers for such windows are found where a document has all their tokens
+in a row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +41,10 @@ TOKEN = rf"[$€£]?{NUMBER}(?:[ -]?(?iu:{UNITS})(?![\p{{L}}\p{{Nd}}]))?|{NAME_M
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
-    """``texts`` with ``tokens``: words, numbers and quantities (a number with its unit), in lower case, names marked."""
+    """``texts`` with ``marked``: words, numbers and quantities (a number with its unit), in lower case, names marked.
+
+    ``tokens`` are the same without marks.
+    """
     marked = F.regexp_replace("text", NAME_START, NAME_MARK)
     names = F.transform(F.filter("raw", lambda t: t.startswith(NAME_MARK)), lambda t: F.lower(_unmarked(t)))
 
@@ -49,8 +55,9 @@ def _with_tokens(texts: DataFrame) -> DataFrame:
     # Using ``names`` twice keeps Spark from working them out for every token.
     return (texts.withColumn("raw", F.regexp_extract_all(marked, F.lit(TOKEN), F.lit(0))).drop("text")
             .withColumn("names", F.array_except(names, "raw"))
-            .withColumn("tokens", F.when(F.size("names") > 0, F.transform("raw", token))
-                        .otherwise(F.transform("raw", F.lower))).drop("raw", "names"))
+            .withColumn("marked", F.when(F.size("names") > 0, F.transform("raw", token))
+                        .otherwise(F.transform("raw", F.lower))).drop("raw", "names")
+            .withColumn("tokens", F.transform("marked", _unmarked)))
 
 
 def _unmarked(token: Column) -> Column:
@@ -74,20 +81,22 @@ def _hashes(words: str, length: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
+def _windows(texts: DataFrame, lengths: Iterable[int] = ()) -> DataFrame:
     """``texts`` with ``tokens`` and ``windows``, hashes of WINDOW words from each place on.
 
-    First those of template words, then, if the text has names, those with names as words; the place is the
-    position modulo the number of tokens. Explode ``windows`` with its outer form, which puts no filter on
-    their number below all this.
+    First those of template words, then, if the text has names, those with names as words, then runs of the tokens
+    themselves in each of ``lengths``; the place is the position modulo the number of tokens. Explode ``windows``
+    with its outer form, which puts no filter on their number below all this.
     """
     none = F.array().cast("array<bigint>")
     return (_with_tokens(texts)
-            .withColumn("words", F.transform("tokens", lambda t: F.xxhash64(_template_word(t))))
-            .withColumn("named", F.when(F.exists("tokens", lambda t: t.startswith(NAME_MARK)), F.transform(
-                "tokens", lambda t: F.xxhash64(_template_word(_unmarked(t))))).otherwise(none))
-            .withColumn("windows", F.concat(_hashes("words", WINDOW), _hashes("named", WINDOW)))
-            .drop("words", "named"))
+            .withColumn("words", F.transform("marked", lambda t: F.xxhash64(_template_word(t))))
+            .withColumn("named", F.when(F.exists("marked", lambda t: t.startswith(NAME_MARK)), F.transform(
+                "tokens", lambda t: F.xxhash64(_template_word(t)))).otherwise(none))
+            .withColumn("exact", F.transform("tokens", lambda t: F.xxhash64(t)))
+            .withColumn("windows", F.concat(_hashes("words", WINDOW), _hashes("named", WINDOW),
+                                            *[_hashes("exact", length) for length in lengths]))
+            .drop("words", "named", "exact"))
 
 
 def _place(position: str) -> Column:
@@ -95,30 +104,42 @@ def _place(position: str) -> Column:
 
 
 def _found(length: Column | int) -> Column:
-    """``length`` tokens from ``place`` on, without marks."""
-    return F.transform(F.slice("tokens", F.col("place") + 1, length), _unmarked)
+    """``length`` tokens from ``place`` on.
+
+    Without a lambda, so that Spark compiles it together with the join, and no window carries a copy of its text.
+    """
+    return F.slice("tokens", F.col("place") + 1, length)
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Windows of ``benchmark(item_id, text)``: hash, place, tokens, and how many their item has.
 
     ``telling`` windows have enough plain words besides names. The item is found when all of these match, which
-    ``needed`` counts, or MIN_WINDOWS of any. In an item without them, names count as plain words.
+    ``needed`` counts, or MIN_WINDOWS of any. In an item without them, names count as plain words. An item without
+    any window has a single row with all its tokens, and the hash of the first ``exact`` of them.
     """
     found = _windows(benchmark.select("item_id", "text").where("item_id IS NOT NULL").distinct())
-    asked = F.slice("tokens", F.col("place") + 1, WINDOW)
-    plain = F.size(F.filter("marked", lambda t: _template_word(t) == t))
+    plain = F.size(F.filter(F.slice("marked", F.col("place") + 1, WINDOW), lambda t: _template_word(t) == t))
     words = F.size(F.filter("asked", lambda t: _template_word(t) == t))
-    window = (found.select("item_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
-              .withColumn("place", _place("position")).withColumn("marked", asked).withColumn("asked", _found(WINDOW))
+    window = (found.select("item_id", "marked", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+              .withColumn("place", _place("position")).withColumn("asked", _found(WINDOW))
               .where(F.size("asked") == WINDOW).withColumn("telling", plain >= MIN_PLAIN_WORDS)
               .where(F.col("telling") | (F.col("position") >= F.size("tokens")) & (words >= MIN_PLAIN_WORDS))
               .select("window", "item_id", F.col("place").alias("item_place"), "asked", "telling").distinct())
     sizes = window.groupBy("item_id").agg(
         F.count_distinct("item_place").alias("item_windows"),
         F.count_distinct(F.when(F.col("telling"), F.col("item_place"))).alias("needed"))
-    return (window.join(sizes, "item_id").withColumn("telling", F.col("telling") | (F.col("needed") == 0))
-            .withColumn("needed", F.when(F.col("needed") == 0, F.col("item_windows")).otherwise(F.col("needed"))))
+    windows = (window.join(sizes, "item_id").withColumn("telling", F.col("telling") | (F.col("needed") == 0))
+               .withColumn("needed", F.when(F.col("needed") == 0, F.col("item_windows")).otherwise(F.col("needed")))
+               .withColumn("exact", F.lit(None).cast("int")))
+    one = F.lit(1).cast("long")
+    whole = (found.where(F.size("tokens") > 0).join(sizes, "item_id", "left_anti")
+             .select("item_id", F.col("tokens").alias("asked"))
+             .withColumn("exact", F.least(F.size("asked"), F.lit(WINDOW)))
+             .select(F.xxhash64(F.transform(F.slice("asked", 1, F.col("exact")), lambda t: F.xxhash64(t))).alias("window"),
+                     "item_id", F.lit(0).alias("item_place"), "asked", F.lit(True).alias("telling"),
+                     one.alias("item_windows"), one.alias("needed"), "exact"))
+    return windows.unionByName(whole)
 
 
 def _clashing(slots: Column, changed: Column) -> Column:
@@ -130,20 +151,22 @@ def _clashing(slots: Column, changed: Column) -> Column:
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items each document contains: ``doc_id``, ``item_id`` and figures, a row for each pair.
 
-    ``windows`` of the item's ``item_windows`` windows match, and ``altered`` says that some slot
-    has another value than in the benchmark. ``key`` is the document's :func:`~milpa.llm.keys.document_key`. Case, line
-    breaks and punctuation don't matter. Null texts contain nothing; items without an id, a text or a
-    telling window are never found. Repeated items and documents count once. Only ``doc_id``, ``text``
-    and ``item_id`` are read.
+    ``windows`` of the item's ``item_windows`` windows match, and ``altered`` says that some slot has another
+    value than in the benchmark. ``key`` is the document's :func:`~milpa.llm.keys.document_key`. Case, line
+    breaks and punctuation don't matter. Null texts contain nothing; items without an id or without a word or
+    number are never found. An item without windows, even one of a single word, is found wherever all its
+    tokens stand in a row. Repeated items and documents count once. Only ``doc_id``, ``text`` and ``item_id``
+    are read.
     """
     wanted = stored(benchmark_windows(benchmark), "decontamination")
     passes = max(1, -(-wanted.count() // WINDOWS_PER_PASS))
     texts = documents.select("doc_id", "text", document_key().alias("key"))
-    seen = _windows(texts).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
-    item = ["key", "doc_id", "item_id", "item_windows", "needed"]
+    lengths = sorted(r.exact for r in wanted.where("exact IS NOT NULL").select("exact").distinct().collect())
+    seen = _windows(texts, lengths).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+    item = ["key", "doc_id", "item_id", "item_windows", "needed", "exact"]
     hits = reduce(DataFrame.unionByName, [
         seen.join(F.broadcast(wanted.where(F.pmod("window", F.lit(passes)) == i)), "window")
-        .withColumn("place", _place("position")).withColumn("found", _found(WINDOW))
+        .withColumn("place", _place("position")).withColumn("found", _found(F.size("asked")))
         .select(*item, "item_place", "telling", (F.col("place") - F.col("item_place")).alias("shift"),
                 F.arrays_zip("asked", "found").alias("slots"))
         for i in range(passes)])
@@ -153,14 +176,14 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                .withColumn("slots", F.array_distinct(F.flatten("hits.slots")))
                .withColumn("changed", F.filter("slots", lambda s: s["asked"] != s["found"]))
                .withColumn("clashing", _clashing(F.col("slots"), F.col("changed"))))
-    agreeing = F.filter("hits", lambda h: ~F.arrays_overlap(h["slots"]["asked"], F.col("clashing"))
+    agreeing = F.filter("hits", lambda h: F.isnull("exact") & ~F.arrays_overlap(h["slots"]["asked"], F.col("clashing"))
                         | F.forall(h["slots"], lambda s: s["asked"] == s["found"]))
     return (aligned.withColumn("altered", F.size("changed") > 0)
             .select("*", F.explode(agreeing).alias("hit"))
             .groupBy(*item)
             .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"),
                  F.count_distinct(F.when(F.col("hit.telling"), F.col("hit.item_place"))).alias("told"))
-            .where((F.col("windows") >= MIN_WINDOWS) | (F.col("told") >= F.col("needed"))).drop("needed", "told"))
+            .where((F.col("windows") >= MIN_WINDOWS) | (F.col("told") >= F.col("needed"))).drop("needed", "exact", "told"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -63,6 +63,13 @@ def test_case_and_line_breaks_hide_no_names(spark):
     assert found_in(spark, question, texts) == [0, 1, 2, 3]
 
 
+def test_short_questions_and_rows_of_numbers(spark):
+    for question in ("What is 7 times 8?", "Add 1 2 3 4 5 6 7 8 9 10 and 11", "Is Anna here"):
+        other = question.replace("8", "9").replace("Anna", "Maria")
+        texts = [question, f"{FILLER}. {question.lower()} {FILLER}", other, FILLER, question[:-3]]
+        assert found_in(spark, question, texts) == [0, 1]
+
+
 def test_passes_and_repeated_documents(spark, monkeypatch):
     docs, items = frames(spark, [QUESTION, FILLER])
     whole = leaked_items(docs, items).collect()
