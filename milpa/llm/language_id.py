@@ -20,7 +20,7 @@ from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 from milpa.llm.storage import read_corpus
 
 UNDETERMINED = "und"
-# The sample of a language: so many different texts at most, none longer than so many characters.
+# The sample of a language: so many different texts at most, and so many characters from the start of each.
 SAMPLE_TEXTS = 256
 SAMPLE_TEXT_CHARS = 10_000
 LEVEL = 3
@@ -44,11 +44,11 @@ def language_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> dict[str
 
     Takes the ``texts`` different texts with the smallest hashes of every language, so copies count once
     and reruns agree. This is all that reaches Spark's driver: at most ``texts`` texts of
-    ``SAMPLE_TEXT_CHARS`` characters for each language. Rows without a language or text are left out.
+    ``SAMPLE_TEXT_CHARS`` characters for each language; longer ones are shortened to that. Rows without a language or text are left out.
     """
     usable = (labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .where(F.length("text").between(1, SAMPLE_TEXT_CHARS))
-              .select("lang", "text", F.xxhash64("text").alias("hash")))
+              .where("text != ''").select("lang", F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text"))
+              .withColumn("hash", F.xxhash64("text")))
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = (usable.select("lang", "hash").distinct()
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts).drop("rank"))

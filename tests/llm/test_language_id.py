@@ -2,7 +2,7 @@
 
 import pytest
 
-from milpa.llm.language_id import document_languages, identify_languages, language_samples
+from milpa.llm.language_id import SAMPLE_TEXT_CHARS, document_languages, identify_languages, language_samples
 from tests.conftest import data_root
 
 # Sentences made up for the test.
@@ -47,5 +47,12 @@ def test_copies_fill_no_sample(spark):
     assert sample.count("copied") == 1 and sample.count("number") == 5
 
 
+def test_learns_a_language_of_long_texts_only(spark):
+    books = labelled(spark).selectExpr("lang", "IF(lang = 'es', repeat(text || ' ', 100), text) AS text")
+    assert len(language_samples(books.where("lang = 'es'"), texts=1)["es"]) <= 2 * SAMPLE_TEXT_CHARS
+    frame = spark.createDataFrame([("la casa y el molino viejo",)], "text string")
+    assert identify_languages(frame, books).first().language.lang_pred == "es"
+
+
 def test_empty_table(spark):
     assert identify_languages(labelled(spark).limit(0), labelled(spark)).count() == 0
