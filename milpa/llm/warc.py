@@ -1,7 +1,8 @@
 """Web archives (WARC) written from pages and read back, a chunk at a time.
 
-A record is a row for each chunk of its payload: ``record``, ``number`` and ``data``. Writer and reader pass
-these rows on as they come, with a running digest, so the largest page needs no more memory than a chunk.
+A record is a row for each chunk of its payload: ``record``, ``number`` and ``data``. The reader passes these
+rows on as they come, with a running digest, and never holds a whole page. Before writing, equal payloads are
+brought together whole and cut into chunks after that, so the largest page must fit into a task's memory.
 A payload that was seen before is not stored again; its record refers to the first one.
 """
 
