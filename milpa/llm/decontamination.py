@@ -7,18 +7,17 @@ document with a question must also agree on their slots: what the question calls
 document must call by one value too. Windows that hold a slot where it doesn't are left out, unless they
 repeat the question word for word. A question counts as leaked once enough of its windows match so.
 Questions too short or too full of numbers for such windows are found where a document has all their tokens
-in a row.
+in a row, and those of a few words only where they are a whole line or a whole document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.llm.keys import document_key
+from milpa.llm.keys import document_key, with_further_columns
 from milpa.llm.storage import read_corpus
 from milpa.sources.sinks import stored
 
@@ -27,8 +26,10 @@ WINDOW = 8
 MIN_WINDOWS = 5
 # A window with fewer plain words than this could match any list of numbers or names.
 MIN_PLAIN_WORDS = 5
-# Benchmark windows sent to every executor at a time, each a few hundred bytes; more go in further passes.
-WINDOWS_PER_PASS = 200_000
+# A question without windows and with fewer tokens than this could stand in any text.
+MIN_TOKENS = 5
+# Hashes of benchmark windows sent to every executor, at about fifty bytes each; more are joined by a shuffle.
+BROADCAST_WINDOWS = 2_000_000
 
 # Put before names, so that they can be told apart once the text is in lower case.
 NAME_MARK = ""
@@ -99,6 +100,23 @@ def _windows(texts: DataFrame, lengths: Iterable[int] = ()) -> DataFrame:
             .drop("words", "named", "exact"))
 
 
+def _short_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id`` and ``words`` of the items that count only as a line or document of their own."""
+    tokens = F.transform(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), F.lower)
+    return (benchmark.select("item_id", tokens.alias("tokens")).where("item_id IS NOT NULL")
+            .where(F.size("tokens").between(1, MIN_TOKENS - 1)).select("item_id", F.array_join("tokens", " ").alias("words"))
+            .distinct())
+
+
+def _standing_alone(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``item_id`` where a whole line of a text, or all of it, has the words of an item."""
+    def words(part: Column) -> Column:
+        return F.array_join(F.transform(F.slice(F.regexp_extract_all(part, F.lit(TOKEN), F.lit(0)), 1, MIN_TOKENS), F.lower), " ")
+
+    lines = F.array_distinct(F.transform(F.concat(F.split("text", r"[\r\n]+"), F.array("text")), words))
+    return texts.select("key", "doc_id", F.explode(lines).alias("words")).join(items, "words").drop("words").distinct()
+
+
 def _place(position: str) -> Column:
     return F.col(position) % F.size("tokens")
 
@@ -133,7 +151,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
                .withColumn("needed", F.when(F.col("needed") == 0, F.col("item_windows")).otherwise(F.col("needed")))
                .withColumn("exact", F.lit(None).cast("int")))
     one = F.lit(1).cast("long")
-    whole = (found.where(F.size("tokens") > 0).join(sizes, "item_id", "left_anti")
+    whole = (found.where(F.size("tokens") >= MIN_TOKENS).join(sizes, "item_id", "left_anti")
              .select("item_id", F.col("tokens").alias("asked"))
              .withColumn("exact", F.least(F.size("asked"), F.lit(WINDOW)))
              .select(F.xxhash64(F.transform(F.slice("asked", 1, F.col("exact")), lambda t: F.xxhash64(t))).alias("window"),
@@ -154,22 +172,23 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``windows`` of the item's ``item_windows`` windows match, and ``altered`` says that some slot has another
     value than in the benchmark. ``key`` is the document's :func:`~milpa.llm.keys.document_key`. Case, line
     breaks and punctuation don't matter. Null texts contain nothing; items without an id or without a word or
-    number are never found. An item without windows, even one of a single word, is found wherever all its
-    tokens stand in a row. Repeated items and documents count once. Only ``doc_id``, ``text`` and ``item_id``
-    are read.
+    number are never found. An item without windows is found wherever all its tokens stand in a row; one of fewer
+    than MIN_TOKENS only where they are a whole line or the whole text. Repeated items and documents count
+    once. Only ``doc_id``, ``text`` and ``item_id`` are read.
     """
     wanted = stored(benchmark_windows(benchmark), "decontamination")
-    passes = max(1, -(-wanted.count() // WINDOWS_PER_PASS))
     texts = documents.select("doc_id", "text", document_key().alias("key"))
     lengths = sorted(r.exact for r in wanted.where("exact IS NOT NULL").select("exact").distinct().collect())
-    seen = _windows(texts, lengths).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+    hashes = wanted.select("window").distinct()
+    size, longest = wanted.agg(F.count_distinct("window"), F.max(F.size("asked"))).first()
+    seen = (_windows(texts, lengths).select("key", "doc_id", "tokens", F.posexplode_outer("windows").alias("position", "window"))
+            .join(F.broadcast(hashes) if size <= BROADCAST_WINDOWS else hashes, "window", "left_semi")
+            .withColumn("place", _place("position"))
+            .select("key", "doc_id", "window", "place", _found(longest or 1).alias("near")))
     item = ["key", "doc_id", "item_id", "item_windows", "needed", "exact"]
-    hits = reduce(DataFrame.unionByName, [
-        seen.join(F.broadcast(wanted.where(F.pmod("window", F.lit(passes)) == i)), "window")
-        .withColumn("place", _place("position")).withColumn("found", _found(F.size("asked")))
-        .select(*item, "item_place", "telling", (F.col("place") - F.col("item_place")).alias("shift"),
-                F.arrays_zip("asked", "found").alias("slots"))
-        for i in range(passes)])
+    hits = seen.join(wanted, "window").select(
+        *item, "item_place", "telling", (F.col("place") - F.col("item_place")).alias("shift"),
+        F.arrays_zip("asked", F.slice("near", F.lit(1), F.size("asked")).alias("found")).alias("slots"))
     # An alignment has each window of the item once at most, so its slots are few.
     aligned = (hits.groupBy(*item, "shift")
                .agg(F.collect_set(F.struct("item_place", "telling", "slots")).alias("hits"))
@@ -178,16 +197,23 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                .withColumn("clashing", _clashing(F.col("slots"), F.col("changed"))))
     agreeing = F.filter("hits", lambda h: F.isnull("exact") & ~F.arrays_overlap(h["slots"]["asked"], F.col("clashing"))
                         | F.forall(h["slots"], lambda s: s["asked"] == s["found"]))
-    return (aligned.withColumn("altered", F.size("changed") > 0)
-            .select("*", F.explode(agreeing).alias("hit"))
-            .groupBy(*item)
-            .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"),
-                 F.count_distinct(F.when(F.col("hit.telling"), F.col("hit.item_place"))).alias("told"))
-            .where((F.col("windows") >= MIN_WINDOWS) | (F.col("told") >= F.col("needed"))).drop("needed", "exact", "told"))
+    found = (aligned.withColumn("altered", F.size("changed") > 0)
+             .select("*", F.explode(agreeing).alias("hit"))
+             .groupBy(*item)
+             .agg(F.count_distinct("hit.item_place").alias("windows"), F.bool_or("altered").alias("altered"),
+                  F.count_distinct(F.when(F.col("hit.telling"), F.col("hit.item_place"))).alias("told"))
+             .where((F.col("windows") >= MIN_WINDOWS) | (F.col("told") >= F.col("needed"))).drop("needed", "exact", "told"))
+    short = stored(_short_items(benchmark), "decontamination")
+    if short.isEmpty():
+        return found
+    one = F.lit(1).cast("long")
+    return found.unionByName(_standing_alone(texts, short).withColumns(
+        {"item_windows": one, "windows": one, "altered": F.lit(False)}))
 
 
+@with_further_columns
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that contain no benchmark item, with all their columns."""
+    """The rows of ``documents`` that contain no benchmark item, with all their columns; null and empty texts stay."""
     leaked = stored(leaked_items(documents, benchmark).select(F.col("key").alias("_leaked")).distinct(), "decontamination")
     return documents.join(leaked, document_key() == F.col("_leaked"), "left_anti")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
+from milpa.llm.keys import with_further_columns
 from milpa.llm.storage import read_corpus
 
 UNDETERMINED = "und"
@@ -109,8 +110,12 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, min_margin: fl
     return documents.withColumn("language", predict("text"))
 
 
+@with_further_columns
 def with_known_language(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose language can be told, with all their columns; learns from their own labels."""
+    """The rows of ``documents`` whose language can be told, with all their columns; learns from their own labels.
+
+    Null texts, texts without a letter and those that are like no known language are dropped.
+    """
     predict = language_predictor(language_samples(documents))
     return documents.where(~predict("text")["rejected"])
 

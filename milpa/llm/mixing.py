@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milpa.llm.keys import document_key, uniform
+from milpa.llm.keys import document_key, uniform, with_further_columns
 from milpa.llm.storage import read_corpus
 from milpa.sources.sinks import stored
 
@@ -147,11 +147,13 @@ def mixture_shares(documents: DataFrame, seed: int = SEED) -> DataFrame:
         "doc_id", "key", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 
+@with_further_columns
 def mixed(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """``documents`` in the proportions of the mixture: each row is left out, kept or repeated as a whole.
 
     A document appears as often as the mixture takes its words on average; where that is not a whole number,
-    it is rounded up or down at random, so that the sources stay at their targets.
+    it is rounded up or down at random, so that the sources stay at their targets. Documents without words, null
+    texts among them, are never taken.
     """
     shares = (mixture_shares(documents, seed).where("taken > 0").groupBy(F.col("key").alias("_key"))
               .agg(F.avg(F.col("taken") / F.col("size")).alias("_times")))

@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milpa.llm.keys import with_further_columns
 from milpa.llm.storage import read_corpus
 from milpa.sources.sinks import stored
 
@@ -89,6 +90,7 @@ def splitters(keyed: DataFrame, shards: int = SHARDS, tolerance: float = TOLERAN
     return [_halves(found[shard], 2 * HASH_BITS) for shard in sorted(found)]
 
 
+@with_further_columns
 def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``documents`` with ``shard``, from 0, and ``slot``, the place in it, from 0 without gaps.
 

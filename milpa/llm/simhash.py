@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from milpa.llm.keys import document_key
+from milpa.llm.keys import document_key, with_further_columns
 from milpa.llm.storage import read_corpus
 from milpa.operators.components import connected_components
 from milpa.sources.sinks import stored
@@ -195,6 +195,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return prints.join(groups, "print").select("doc_id", "key", "print", "root", "component_id")
 
 
+@with_further_columns
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of ``documents`` from each near-duplicate group, with all its columns: the smallest ``doc_id``.
 

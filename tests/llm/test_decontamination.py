@@ -64,16 +64,23 @@ def test_case_and_line_breaks_hide_no_names(spark):
 
 
 def test_short_questions_and_rows_of_numbers(spark):
-    for question in ("What is 7 times 8?", "Add 1 2 3 4 5 6 7 8 9 10 and 11", "Is Anna here"):
+    for question in ("What is 7 times 8?", "Add 1 2 3 4 5 6 7 8 9 10 and 11", "Is Anna here or not"):
         other = question.replace("8", "9").replace("Anna", "Maria")
         texts = [question, f"{FILLER}. {question.lower()} {FILLER}", other, FILLER, question[:-3]]
         assert found_in(spark, question, texts) == [0, 1]
 
 
-def test_passes_and_repeated_documents(spark, monkeypatch):
+def test_few_words_count_only_as_a_line_or_text_of_their_own(spark):
+    texts = ["the", "The.", f"{FILLER}\n the \r\n{FILLER}", "the sea and the rain", "the the", None, "", "Is\nAnna here?",
+             "she asked: is Anna here", "is Anna here?\nyes"]
+    assert found_in(spark, "the", texts) == [0, 1, 2]
+    assert found_in(spark, "Is Anna here", texts) == [7, 9]
+
+
+def test_many_windows_and_repeated_documents(spark, monkeypatch):
     docs, items = frames(spark, [QUESTION, FILLER])
     whole = leaked_items(docs, items).collect()
-    monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", 4)
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 4)
     assert leaked_items(docs.union(docs), items).collect() == whole
 
 
