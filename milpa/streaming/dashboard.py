@@ -7,7 +7,6 @@ neither table grows with the history of the stream.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,23 +15,13 @@ from milpa.functions.columns import MONEY, ratio
 from milpa.operators.transactions import recent
 from milpa.sources.sinks import written
 from milpa.streaming.ingest import write_batch
+from milpa.streaming.layers import Versions, newest_version
 
 SPAN = "60 seconds"
 TOTALS = "product_id string, n bigint, total decimal(38,2)"
 RECENT = "ts timestamp, amount double"
 
 
-def _before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The newest version under ``path`` that was finished before ``batch_id``."""
-    try:
-        finished = spark.read.schema("id bigint").parquet(f"{path}/finished")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return finished.filter(F.col("id") < batch_id).agg(F.max("id")).first()[0]
-
-
 def _panels(totals: DataFrame, last: DataFrame, k: int) -> DataFrame:
     def row(panel: str, sales: DataFrame, n, total) -> DataFrame:
         return sales.agg(F.coalesce(n, F.lit(0)).alias("n"), total.alias("total")).select(
@@ -50,12 +39,14 @@ def _panels(totals: DataFrame, last: DataFrame, k: int) -> DataFrame:
 def dashboard_updates(path: str, span: str = SPAN, k: int = 3):
     """A step for :func:`~milpa.streaming.ingest.write_batch` that brings the dashboard under ``path`` up to date.
 
-    Each batch starts from what the one before it finished, so running a batch again gives the same figures.
+    Each batch starts from what the one before it finished, so running a batch again gives the same figures. The
+    panels are written last; the newest few versions stay.
     """
+    versions = Versions(path)
 
     def update(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
-        version, before = f"{path}/version={batch_id}", _before(spark, path, batch_id)
+        version, before = versions.folder(batch_id), newest_version(spark, path, "panels", before=batch_id)
         totals = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"),
                                                  F.sum(F.col("amount").cast(MONEY)).alias("total"))
         last = fresh.select("ts", "amount")
@@ -66,7 +57,7 @@ def dashboard_updates(path: str, span: str = SPAN, k: int = 3):
         totals = written(totals, f"{version}/totals")
         last = written(recent(last, span), f"{version}/recent")
         _panels(totals, last, k).write.mode("overwrite").parquet(f"{version}/panels")
-        spark.range(batch_id, batch_id + 1).write.mode("append").parquet(f"{path}/finished")
+        versions.written_now(spark, batch_id)
 
     return update
 
@@ -82,5 +73,5 @@ def run_dashboard(messages: DataFrame, path: str, checkpoint: str, available_now
 
 def current_dashboard(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's newest finished panels."""
-    newest = spark.read.parquet(f"{path}/dashboard/finished").agg(F.max("id")).first()[0]
+    newest = newest_version(spark, f"{path}/dashboard", "panels")
     return spark.read.parquet(f"{path}/dashboard/version={newest}/panels")
