@@ -102,6 +102,10 @@ def select_features(df: DataFrame, label: str, features: Sequence[str] | None =
     return features, df.select(*features, label)
 
 
+class NotEnoughRows(ValueError):
+    """The rows don't determine the model: there are too few, or a feature follows from the others."""
+
+
 @dataclass
 class LinearModel:
     """A fitted least-squares model: ``label ~ intercept + sum(coefficient * feature)``."""
@@ -132,13 +136,17 @@ def fit_linear(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, label:
     stats = rows.agg(*aggs).first().asDict()
     n = int(stats["n"])
     if n <= len(features):
-        raise ValueError("not enough complete rows to fit the model")
+        raise NotEnoughRows(f"{n} complete rows can't fit {len(features)} features")
 
     def cov(a, b):
         return stats.get(f"c_{a}__{b}", stats.get(f"c_{b}__{a}"))
 
     sxx = np.array([[cov(a, b) for b in features] for a in features], dtype=float)
     sxy = np.array([cov(a, label) for a in features], dtype=float)
+    # Scaled to variances of 1, so that the units of the features don't matter for their independence.
+    spread = np.sqrt(np.diag(sxx))
+    if not spread.all() or np.linalg.matrix_rank(sxx / np.outer(spread, spread), hermitian=True) < len(features):
+        raise NotEnoughRows("some feature is constant or follows from the others")
     beta = np.linalg.solve(sxx, sxy)
     intercept = stats[f"m_{label}"] - float(sum(beta[i] * stats[f"m_{f}"] for i, f in enumerate(features)))
     return LinearModel(features, float(intercept), {f: float(beta[i]) for i, f in enumerate(features)}, n)

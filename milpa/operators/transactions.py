@@ -114,15 +114,19 @@ def related_products(tx: DataFrame, k: int = 5) -> DataFrame:
             .select("product_id", "posicion", "relacionado", "compradores_comunes", "similitud"))
 
 
+def daily_run(ts: str) -> Column:
+    """The run that reports the day of ``ts``, named by the midnight that ends it."""
+    return F.date_format(F.date_add(F.to_date(ts), 1), "yyyyMMdd_HHmmss")
+
+
 def daily_reports(tx: DataFrame, more_than: int = 5, threshold: float = 200.0) -> DataFrame:
     """The sales report of every UTC day: one row per ``run_id``, ``result_name`` and ``item``.
 
-    A run is named by the midnight that ends its day. Results: ``alto_valor`` (the 10 largest sales above
+    Results: ``alto_valor`` (the 10 largest sales above
     ``threshold``), ``regiones``, ``fraude`` (users with more than ``more_than`` sales that day) and
     ``top_productos`` (the 5 with most sales).
     """
-    sales = tx.filter(F.col("ts").isNotNull()).withColumn(
-        "run_id", F.date_format(F.date_add(F.to_date("ts"), 1), "yyyyMMdd_HHmmss"))
+    sales = tx.filter(F.col("ts").isNotNull()).withColumn("run_id", daily_run("ts"))
     by_amount = Window.partitionBy("run_id").orderBy(F.desc("amount"), "txn_id")
     largest = (sales.filter(F.col("amount") > F.lit(float(threshold)))
                .withColumn("_rank", F.row_number().over(by_amount)).filter(F.col("_rank") <= 10)

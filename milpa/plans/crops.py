@@ -259,17 +259,24 @@ def season_yield_forecast(spark: SparkSession, root: str, depth: int = FOREST_DE
 
 
 def season_backtest(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
-    """Both yield models fitted on all earlier seasons and scored on the next, season by season."""
+    """Both yield models fitted on all earlier seasons and scored on the next, season by season.
+
+    A model that the earlier plots are too few or too alike to fit has null metrics.
+    """
     out = run_folder(spark, "season_backtest")
     train = written(crops.with_status(load_plots(spark, root), "train"), f"{out}/plots")
     seasons = [r.season for r in train.select("season").distinct().orderBy("season").collect()]
     rows = []
     for season in seasons[1:]:
         earlier, now = train.filter(F.col("season") < season), train.filter(F.col("season") == season)
-        models = (modelling.fit_linear(earlier, LINEAR, CROP_LABEL),
-                  modelling.fit_forest(earlier, CROP_FEATURES, CROP_LABEL, FOREST_TREES, depth, 42))
-        linear, forest = (modelling.metrics(modelling.predict(m, now), CROP_LABEL).first() for m in models)
-        rows.append((season, earlier.count(), linear.n, linear.r2, linear.mae, forest.r2, forest.mae))
+        forest = modelling.fit_forest(earlier, CROP_FEATURES, CROP_LABEL, FOREST_TREES, depth, 42)
+        scores = modelling.metrics(modelling.predict(forest, now), CROP_LABEL).first()
+        try:
+            linear = modelling.metrics(modelling.predict(modelling.fit_linear(earlier, LINEAR, CROP_LABEL), now), CROP_LABEL).first()
+            line = (linear.r2, linear.mae)
+        except modelling.NotEnoughRows:
+            line = (None, None)
+        rows.append((season, earlier.count(), scores.n, *line, scores.r2, scores.mae))
     return spark.createDataFrame(rows, "season string, n_train bigint, n_test bigint, r2_lineal double, mae_lineal double, "
                                        "r2_bosque double, mae_bosque double")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milpa.operators import profiling, transactions as tx_ops, windows
 from milpa.session import checkpoint_root, run_folder
-from milpa.sources.sinks import write_results, written
+from milpa.sources.sinks import CSV, csv_rows, read_csv, stored, write_results, written
 from milpa.sources.tables import load_landed, load_transactions, normalise_transactions, read_table
 
 
@@ -187,19 +189,33 @@ def related_products(spark: SparkSession, root: str) -> DataFrame:
     return tx_ops.related_products(load_transactions(spark, root, ("user_id", "product_id")), 5)
 
 
-RUN_ROWS = "item string, num_transacciones bigint, total double, run_id string, result_name string"
+RUN_ROWS = "item string, num_transacciones bigint, total double"
+REPORT_RESULTS = ("alto_valor", "regiones", "fraude", "top_productos")
 
 
 def save_daily_reports(tx: DataFrame, base: str) -> DataFrame:
     """Save the report of every day in ``tx`` as CSV under ``base`` and return all runs found there.
 
-    Each run has a folder, with one for each of its results. Days that are in ``tx`` are replaced, other runs
-    stay.
+    Each run has a folder, ``runs/run_id=<run>``, with one for each time it was saved and, in that, one for each of
+    its results, empty ones included. A save counts once it is listed in ``saved``, which is written last: it then
+    replaces that run as a whole, and a save that fails changes nothing. Other runs stay.
     """
-    (tx_ops.daily_reports(tx).repartition("run_id").write.partitionBy("run_id", "result_name").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True).csv(base))
-    history = tx.sparkSession.read.schema(RUN_ROWS).option("header", True).csv(base)
-    return history.select("run_id", "result_name", "item", "num_transacciones", "total")
+    spark, save = tx.sparkSession, uuid.uuid4().hex
+    folders = ("run_id", "save", "result_name")
+    report = stored(tx_ops.daily_reports(tx).withColumn("save", F.lit(save)), "daily_reports")
+    days = stored(tx.filter(F.col("ts").isNotNull()).select(tx_ops.daily_run("ts").alias("run_id"), F.lit(save).alias("save"))
+                  .distinct(), "daily_reports")
+    csv_rows(report).repartition("run_id").write.partitionBy(*folders).mode("append").options(**CSV).csv(f"{base}/runs")
+    # A result without rows is a file with nothing but the header.
+    empty = (days.withColumn("result_name", F.explode(F.array(*map(F.lit, REPORT_RESULTS))))
+             .join(report.select("run_id", "result_name").distinct(), ["run_id", "result_name"], "left_anti"))
+    header = ",".join(f'"{column.split()[0]}"' for column in RUN_ROWS.split(", "))
+    (empty.select(F.lit(header).alias("value"), *folders).repartition("run_id")
+     .write.partitionBy(*folders).mode("append").text(f"{base}/runs"))
+    days.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/saved")
+    newest = (spark.read.parquet(f"{base}/saved").groupBy("run_id").agg(F.max_by("save", F.struct("saved_at", "save")).alias("save")))
+    rows = read_csv(spark, f"{base}/runs", f"{RUN_ROWS}, run_id string, save string, result_name string")
+    return rows.join(newest, ["run_id", "save"]).select("run_id", "result_name", "item", "num_transacciones", "total")
 
 
 def report_run_history(spark: SparkSession, root: str) -> DataFrame:

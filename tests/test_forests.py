@@ -1,8 +1,10 @@
 import math
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from milpa import schemas
 from milpa.operators import modelling, profiling, scenarios
 from milpa.plans import crops as jobs
 from milpa.sources.tables import CROP_FEATURES
@@ -99,3 +101,18 @@ def test_forecast_backtest_and_sensitivity(spark):
     for f in CROP_FEATURES:
         ys = [r.tch_pred for r in curves if r.variable == f]
         assert {r.efecto for r in curves if r.variable == f} == {max(ys) - min(ys)}
+
+
+@pytest.mark.parametrize("first", [1, 2, 4])
+def test_backtest_of_small_seasons(spark, scratch_dir, first):
+    """Seasons with few plots, one without any that count, and a feature that never changes."""
+    def plot(i, season, tch):
+        return (i, 1, season, 1000.0 + i * 7 % 5, 50.0, 100.0 + i * i % 7, 8.0, 500.0 + i, 400.0, tch)
+
+    plots = [plot(i, "2022-A", 80.0 + i) for i in range(first)] + [plot(9, "2022-B", None)]
+    plots += [plot(10 + i, "2023-A", 90.0 - i) for i in range(3)] + [plot(20, "2023-B", 85.0)]
+    spark.createDataFrame(plots, schemas.TABLE_SCHEMAS["crop_plots"]).write.parquet(f"{scratch_dir}/crop_plots.parquet")
+    rows = jobs.season_backtest(spark, scratch_dir, depth=2).collect()
+    assert [(r.season, r.n_train, r.n_test) for r in rows] == [("2023-A", first, 3), ("2023-B", first + 3, 1)]
+    assert all(r.r2_lineal is None and r.mae_lineal is None and r.mae_bosque is not None for r in rows)
+    assert rows[1].r2_bosque is None

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +232,19 @@ def test_daily_reports_replace_their_own_run_only(spark, scratch_dir):
     assert users == {r.user_id for r in ops.suspicious_users(day, 5).collect()}
     products = {r.item for r in runs if r.result_name == "top_productos"}
     assert products == {r.product_id for r in ops.top_products(day, 5).collect()}
+
+
+def test_a_rerun_replaces_all_results_and_keeps_texts(spark, scratch_dir):
+    users = ["  a b ", '"q"', "line\nbreak\r\n", "", "\\N", "\\\\", ",", "ñ"]
+    rows = [(i * 100 + j, user, f" p{i}", 300.0 + i) for i, user in enumerate(users) for j in range(6)]
+    schema = "txn_id long, user_id string, product_id string, amount double"
+    day = F.lit("2024-03-01 10:00:00").cast("timestamp")
+    tx = spark.createDataFrame(rows, schema).withColumns({"ts": day, "region": F.lit("Sur")})
+    saved = jobs.save_daily_reports(tx, scratch_dir).collect()
+    assert {r.item for r in saved if r.result_name == "fraude"} == set(users)
+    assert {r.result_name for r in saved} == {"alto_valor", "regiones", "fraude", "top_productos"}
+    fewer = tx.filter("txn_id = 1").withColumns({"amount": F.lit(None).cast("double"), "region": F.lit(None).cast("string")})
+    again = jobs.save_daily_reports(fewer, scratch_dir).collect()
+    assert [tuple(r) for r in again] == [("20240302_000000", "top_productos", " p0", 1, None)]
+    for name in jobs.REPORT_RESULTS:
+        assert len(glob.glob(f"{scratch_dir}/runs/run_id=20240302_000000/save=*/result_name={name}/part-*")) == 2
