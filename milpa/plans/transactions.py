@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.operators import profiling, transactions as tx_ops, windows
+from milpa.operators import alerts, profiling, summaries, transactions as tx_ops, windows
 from milpa.session import checkpoint_root, run_folder
 from milpa.sources.sinks import CSV, csv_rows, read_csv, stored, write_results, written
 from milpa.sources.tables import load_landed, load_transactions, normalise_transactions, read_table
@@ -223,6 +223,29 @@ def report_run_history(spark: SparkSession, root: str) -> DataFrame:
     return save_daily_reports(load_transactions(spark, root), f"{run_folder(spark, 'daily_reports')}/runs")
 
 
+def sales_period_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Regional figures of every day, week and month, put together from stored hourly summaries."""
+    sales = load_transactions(spark, root, ("ts", "user_id", "amount", "region"))
+    return summaries.period_summaries(stored(summaries.hourly_summaries(sales), "hourly_summaries"))
+
+
+def unusual_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of more than 5 times what the same user spent on average before."""
+    return alerts.unusual_purchases(load_transactions(spark, root, ("ts", "user_id", "amount")))
+
+
+def fraud_watch(spark: SparkSession, root: str) -> DataFrame:
+    """One case for each user with a burst, a suspicious pattern or an unusual purchase.
+
+    All alerts are kept in one table with the rule that raised them.
+    """
+    out = run_folder(spark, "fraud_watch")
+    sales = written(load_transactions(spark, root, ("ts", "user_id", "amount")), f"{out}/sales")
+    signals = alerts.all_signals(rafagas=windows.burst_users(sales, "30 seconds", 3), patrones=alerts.pattern_alerts(sales),
+                                 inusuales=alerts.unusual_purchases(sales))
+    return alerts.user_cases(written(signals, f"{out}/signals"), sales)
+
+
 _MONEY_SUM = "CAST(sum(CAST(amount AS DECIMAL(20,2))) AS DOUBLE)"
 _MONEY_AVG = f"{_MONEY_SUM} / nullif(count(amount), 0)"
 
