@@ -40,6 +40,30 @@ def scenario_grid(spark: SparkSession, axes: Mapping[str, tuple] = DEFAULT_AXES)
     return grid
 
 
+def best_amounts(model, plots: DataFrame, feature: str = "fertilizacion", axes: Mapping[str, tuple] = DEFAULT_AXES,
+                 unit_costs: Mapping[str, float] = DEFAULT_UNIT_COSTS, price: float = DEFAULT_PRICE,
+                 budget: float = DEFAULT_BUDGET) -> DataFrame:
+    """For each row of ``plots``, the amount of ``feature`` with the highest expected profit, all else as recorded.
+
+    The choices are the levels of the axis that the budget allows, and the recorded amount, which it always allows.
+    Equal profits go to the lowest amount. ``mejora`` is what the choice earns over the recorded amount.
+    """
+    low, high, steps = axes[feature]
+    levels = F.array(*[F.lit(low + i * (high - low) / (steps - 1)) for i in range(steps)])
+    recorded = f"{feature}_actual"
+    choices = (plots.withColumnRenamed(feature, recorded)
+               .withColumn(feature, F.explode(F.array_distinct(F.array_append(levels, F.col(recorded)))))
+               .withColumn("costo", sum(F.lit(float(unit)) * F.col(name) for name, unit in unit_costs.items()))
+               .filter((F.col("costo") <= F.lit(float(budget))) | (F.col(feature) == F.col(recorded))))
+    scored = predict(model, choices, "tch_pred").withColumn("beneficio", F.lit(float(price)) * F.col("tch_pred") - F.col("costo"))
+    choice = F.struct("beneficio", (-F.col(feature)).alias("_low"), feature, "tch_pred", "costo")
+    kept = [c for c in plots.columns if c != feature]
+    return (scored.groupBy(*kept, recorded)
+            .agg(F.max(choice).alias("_best"), F.max(F.when(F.col(feature) == F.col(recorded), F.col("beneficio"))).alias("_now"))
+            .select(*kept, recorded, f"_best.{feature}", "_best.tch_pred", "_best.costo", "_best.beneficio",
+                    (F.col("_best.beneficio") - F.col("_now")).alias("mejora")))
+
+
 def attach_baseline(grid: DataFrame, baseline: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill ``features`` (those not varied by the grid) with their medians."""
     return grid.crossJoin(F.broadcast(medians_row(baseline, features)))

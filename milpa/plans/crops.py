@@ -258,6 +258,14 @@ def season_yield_forecast(spark: SparkSession, root: str, depth: int = FOREST_DE
     return crops.season_forecast(checked, modelling.predict(model, pending), season)
 
 
+def plot_fertiliser_plan(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
+    """For every plot not yet harvested, the fertiliser amount with the highest expected profit."""
+    plots, _, model = yield_forest(spark, root, depth=depth)
+    pending = crops.with_status(plots, "score").select("plot_id", "farm_id", "season", *CROP_FEATURES)
+    return scenarios.best_amounts(model, pending).select(
+        "plot_id", "farm_id", "season", "fertilizacion_actual", "fertilizacion", "tch_pred", "costo", "beneficio", "mejora")
+
+
 def season_backtest(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Both yield models fitted on all earlier seasons and scored on the next, season by season.
 

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.operators import patches, profiling, raster
+from milpa.operators import neighbourhoods, patches, profiling, raster
 from milpa.session import run_folder
 from milpa.sources.sinks import written
 from milpa.sources.summaries import read_scene_summaries, write_scene_summaries
@@ -41,6 +41,12 @@ def ndvi_per_pixel(spark: SparkSession, root: str) -> DataFrame:
     return raster.with_ndvi(_pixels(spark, root)).select("scene_id", "px_row", "px_col", "ndvi")
 
 
+def ndvi_local_variability(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of NDVI within 5 pixels of every valid pixel."""
+    valid = load_pixels(spark, root).filter(F.col(raster.ALPHA) == 255)
+    return neighbourhoods.local_variability(raster.with_ndvi(valid), 5)
+
+
 def ndvi_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per scene NDVI min, max, mean and std, with the ``computed`` flag."""
     return raster.ndvi_stats(raster.with_ndvi(_pixels(spark, root)))
