@@ -24,6 +24,8 @@ from milpa.sources.sinks import stored
 PRINT_BITS = 48
 # Fingerprints an owner receives, about; it holds eight bytes for each while it compares them.
 PRINTS_PER_OWNER = 1 << 20
+# Suspect fingerprints sent to every executor, at about fifty bytes each, so that only their texts are shuffled.
+BROADCAST_PRINTS = 2_000_000
 
 MESSAGE = ("sender bigint, owner bigint, size bigint, width int, quotients binary, remainders binary, "
            "repeated binary")
@@ -116,13 +118,18 @@ def exact_duplicates(documents: DataFrame, print_bits: int = PRINT_BITS) -> Data
     equals an empty one; a null ``doc_id`` stays only if no row of the group has an id. ``group_size``
     counts the rows with the text, ``text_sha256`` is its digest. Other columns are ignored; an empty
     table gives an empty result. Fewer ``print_bits`` only mean more texts to compare.
+
+    Texts are held against the suspects before they are shuffled. Where there are more than BROADCAST_PRINTS of these,
+    both sides are shuffled.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     fingerprint = F.xxhash64("text").bitwiseAND((1 << print_bits) - 1).alias("print")
     prints = stored(texts.select("doc_id", F.monotonically_increasing_id().alias("row"), fingerprint,
                                  F.sha2("text", 256).alias("text_sha256")), "exact_dedup")
     suspects = stored(repeated_prints(prints, print_bits), "exact_dedup")
-    equal = (texts.select("text", fingerprint).join(suspects.hint("shuffle_hash"), "print", "left_semi")
+    few = suspects.count() <= BROADCAST_PRINTS
+    equal = (texts.select("text", fingerprint)
+             .join(F.broadcast(suspects) if few else suspects.hint("shuffle_hash"), "print", "left_semi")
              .groupBy("text").count().where("count > 1").select(F.sha2("text", 256).alias("text_sha256")))
     groups = stored(prints.join(equal, "text_sha256").groupBy("text_sha256")
                     .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size")),

@@ -35,6 +35,8 @@ BLOCKS, BLOCK_BITS, CODEWORDS = 9, 7, 16
 CHUNK = 1 << 16
 # Linked pairs gathered before they are merged into the groups of an anchor.
 PAIRS = 1 << 20
+# Fingerprints at an anchor from which on only those are compared that have a part of their bits in common.
+CROWD = 512
 
 
 def text_fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -146,10 +148,31 @@ def linked_prints(anchors: np.ndarray, prints: np.ndarray, distance: int) -> tup
     return prints[members], prints[root[members]]
 
 
+def linked_in_parts(anchors: np.ndarray, prints: np.ndarray, distance: int,
+                    crowd: int = CROWD) -> tuple[np.ndarray, np.ndarray]:
+    """The same links as :func:`linked_prints`, without comparing all fingerprints of a crowded anchor.
+
+    Cut into one part more than ``distance``, two linked fingerprints have a part in common. So those at an anchor of
+    more than ``crowd`` are compared where they agree on some part of their bits.
+    """
+    starts = np.flatnonzero(np.diff(anchors, prepend=anchors[0] - 1))
+    sizes = np.diff(np.append(starts, len(anchors)))
+    crowded = np.repeat(sizes > crowd, sizes)
+    found = [linked_prints(anchors[~crowded], prints[~crowded], distance)]
+    place, prints = np.repeat(np.arange(len(sizes)), sizes)[crowded].astype(np.uint64), prints[crowded]
+    width = -(-64 // (distance + 1))
+    for part in range(0, 64 if len(prints) else 0, width):
+        shared = prints >> np.uint64(part) & np.uint64((1 << width) - 1)
+        order = np.lexsort((shared, place))
+        change = (np.diff(shared[order]) != 0) | (np.diff(place[order]) != 0)
+        found.append(linked_prints(np.append(0, np.cumsum(change)), prints[order], distance))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _compare(distance: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(anchors, prints):
-            a, b = linked_prints(anchors, prints.view(np.uint64), distance)
+            a, b = linked_in_parts(anchors, prints.view(np.uint64), distance)
             return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         anchors = prints = np.empty(0, np.int64)

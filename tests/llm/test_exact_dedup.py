@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from milpa.llm import exact_dedup
 from milpa.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, repeated_prints
 
 
@@ -31,8 +32,9 @@ def plain(rows):
     return sorted(result, key=str)
 
 
-@pytest.mark.parametrize("print_bits", [3, 48])
-def test_equals_grouping_by_text(spark, print_bits):
+@pytest.mark.parametrize("print_bits, broadcast", [(3, 2_000_000), (48, 2_000_000), (48, 0)])
+def test_equals_grouping_by_text(spark, monkeypatch, print_bits, broadcast):
+    monkeypatch.setattr(exact_dedup, "BROADCAST_PRINTS", broadcast)
     random.seed(2)
     rows = [(i, random.choice(["", None, "a", "A", "a ", "é", "x" * 300_000, "t"]) if i % 3 else f"text {i}")
             for i in range(300)]

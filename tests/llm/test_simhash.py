@@ -1,11 +1,12 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+import time
 
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from milpa.llm.simhash import anchors_of, linked_prints, near_duplicate_groups, text_fingerprint, without_near_duplicates
+from milpa.llm.simhash import anchors_of, linked_in_parts, linked_prints, near_duplicate_groups, text_fingerprint, without_near_duplicates
 
 
 def plain_fingerprint(text):
@@ -74,6 +75,34 @@ def test_a_chain_of_close_prints_is_one_group():
     assert sorted(a.tolist()) == [3, 15, 63] and set(b.tolist()) == {0}
 
 
+def test_crowded_anchors_lose_no_link():
+    random = np.random.default_rng(2)
+    anchors = np.sort(random.integers(0, 5, 3000))
+    prints = random.integers(0, 2**63, 600, np.uint64)[random.integers(0, 600, 3000)]
+    flips = np.uint64(1) << random.integers(0, 64, (2, 3000)).astype(np.uint64)
+    prints = prints ^ flips[0] ^ flips[1]
+
+    def groups(a, b):
+        parent = {int(p): int(p) for p in prints}
+
+        def top(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+        for x, y in zip(a.tolist(), b.tolist()):
+            parent[top(x)] = top(y)
+        members = {}
+        for x in parent:
+            members.setdefault(top(x), set()).add(x)
+        return sorted(map(sorted, members.values()))
+
+    assert groups(*linked_in_parts(anchors, prints, 2, crowd=50)) == groups(*linked_prints(anchors, prints, 2))
+    many = random.integers(0, 2**63, 40_000, np.uint64)
+    start = time.process_time()
+    linked_in_parts(np.zeros(40_000, np.int64), many, 2)
+    assert time.process_time() - start < 2
+
+
 def test_null_ids_and_empty_tables(spark):
     rows = [(None, "same words here"), (4, "same words here"), (None, "lonely other text")]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
