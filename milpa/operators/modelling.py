@@ -120,36 +120,44 @@ class LinearModel:
         return weighted_sum({f: self.coefficients[f] for f in self.features}, self.intercept)
 
 
-def fit_linear(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, label: str = "tch") -> LinearModel:
-    """Ordinary least squares with an intercept over rows complete in ``features`` and ``label``.
+def linear_moments(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, label: str = "tch", *by: str) -> DataFrame:
+    """What a least-squares fit needs of ``df``, one row for each value of ``by``: count, means and covariances.
 
-    One aggregation gathers the count, the means and every population covariance; the small
-    covariance system is then solved on the Spark driver.
+    Only rows complete in ``features`` and ``label`` count. Rows of several groups merge (:func:`fit_moments`), so new
+    data updates a model without reading the old.
     """
-    features = tuple(features)
-    cols = list(features) + [label]
-    rows = df.dropna(subset=cols)
+    cols = [*features, label]
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"c_{a}__{b}"))
-    stats = rows.agg(*aggs).first().asDict()
-    n = int(stats["n"])
+    aggs += [F.covar_pop(a, b).alias(f"c_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]]
+    return df.dropna(subset=cols).groupBy(*by).agg(*aggs)
+
+
+def fit_moments(moments: Sequence, features: Sequence[str] = LINEAR_FEATURES, label: str = "tch") -> LinearModel:
+    """The least-squares model with an intercept of all rows behind ``moments``, rows of :func:`linear_moments`."""
+    features, cols = tuple(features), [*features, label]
+    n, mean, products = 0, np.zeros(len(cols)), np.zeros((len(cols), len(cols)))
+    for row in moments:
+        more = row["n"]
+        if more:
+            upper = {(i, j): row[f"c_{a}__{cols[j]}"] for i, a in enumerate(cols) for j in range(i, len(cols))}
+            covariance = np.array([[upper[min(i, j), max(i, j)] for j in range(len(cols))] for i in range(len(cols))])
+            apart = np.array([row[f"m_{c}"] for c in cols]) - mean
+            products += covariance * more + np.outer(apart, apart) * (n * more / (n + more))
+            mean, n = mean + apart * (more / (n + more)), n + more
     if n <= len(features):
         raise NotEnoughRows(f"{n} complete rows can't fit {len(features)} features")
-
-    def cov(a, b):
-        return stats.get(f"c_{a}__{b}", stats.get(f"c_{b}__{a}"))
-
-    sxx = np.array([[cov(a, b) for b in features] for a in features], dtype=float)
-    sxy = np.array([cov(a, label) for a in features], dtype=float)
+    sxx, sxy = products[:-1, :-1], products[:-1, -1]
     # Scaled to variances of 1, so that the units of the features don't matter for their independence.
     spread = np.sqrt(np.diag(sxx))
     if not spread.all() or np.linalg.matrix_rank(sxx / np.outer(spread, spread), hermitian=True) < len(features):
         raise NotEnoughRows("some feature is constant or follows from the others")
     beta = np.linalg.solve(sxx, sxy)
-    intercept = stats[f"m_{label}"] - float(sum(beta[i] * stats[f"m_{f}"] for i, f in enumerate(features)))
-    return LinearModel(features, float(intercept), {f: float(beta[i]) for i, f in enumerate(features)}, n)
+    return LinearModel(features, float(mean[-1] - beta @ mean[:-1]), dict(zip(features, map(float, beta))), n)
+
+
+def fit_linear(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, label: str = "tch") -> LinearModel:
+    """Ordinary least squares with an intercept over rows complete in ``features`` and ``label``, in one aggregation."""
+    return fit_moments([linear_moments(df, features, label).first()], features, label)
 
 
 def coefficients(model: LinearModel, spark) -> DataFrame:
@@ -170,8 +178,8 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
                                    maxMemoryInMB=_split_statistics_mb(train.sparkSession), cacheNodeIds=True,
                                    checkpointInterval=10)
-    columns = [*features, label]
-    rows = train.select(*columns).dropna()
+    features, rows = select_features(train, label, features)
+    columns, rows = rows.columns, rows.dropna()
     # Bootstrap samples are drawn by partition and place in it. Both follow from the rows alone, so the
     # same rows and seed give the same forest on any cluster.
     n = rows.count()

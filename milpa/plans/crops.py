@@ -273,14 +273,17 @@ def season_backtest(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -
     """
     out = run_folder(spark, "season_backtest")
     train = written(crops.with_status(load_plots(spark, root), "train"), f"{out}/plots")
-    seasons = [r.season for r in train.select("season").distinct().orderBy("season").collect()]
+    # Each season's part in the linear model, worked out once.
+    moments = written(modelling.linear_moments(train, LINEAR, CROP_LABEL, "season"), f"{out}/moments").orderBy("season").collect()
+    seasons = [r.season for r in moments]
     rows = []
     for season in seasons[1:]:
         earlier, now = train.filter(F.col("season") < season), train.filter(F.col("season") == season)
         forest = modelling.fit_forest(earlier, CROP_FEATURES, CROP_LABEL, FOREST_TREES, depth, 42)
         scores = modelling.metrics(modelling.predict(forest, now), CROP_LABEL).first()
         try:
-            linear = modelling.metrics(modelling.predict(modelling.fit_linear(earlier, LINEAR, CROP_LABEL), now), CROP_LABEL).first()
+            model = modelling.fit_moments([r for r in moments if r.season < season], LINEAR, CROP_LABEL)
+            linear = modelling.metrics(modelling.predict(model, now), CROP_LABEL).first()
             line = (linear.r2, linear.mae)
         except modelling.NotEnoughRows:
             line = (None, None)

@@ -157,3 +157,13 @@ def test_linear_study_and_predictions_agree_with_numpy(spark):
     beta = np.linalg.lstsq(np.column_stack([np.ones(len(train)), train[features]]), train["tch"], rcond=None)[0]
     assert np.allclose((study.intercept, study.b_lluvia, study.b_fert, study.b_sol), beta)
     assert (study.n_train, study.n_test) == (len(train), len(split) - len(train))
+
+
+def test_seasons_merge_into_the_model_of_all_plots(spark):
+    plots = jobs.load_plots(spark, data_root("sf0.01"))
+    merged = modelling.fit_moments(modelling.linear_moments(plots, jobs.LINEAR, "tch", "season").collect(), jobs.LINEAR)
+    whole = modelling.fit_linear(plots, jobs.LINEAR)
+    assert merged.n == whole.n and merged.intercept == pytest.approx(whole.intercept)
+    assert merged.coefficients == pytest.approx(whole.coefficients)
+    with pytest.raises(modelling.NotEnoughRows):
+        modelling.fit_linear(plots.withColumn("horas_sol", F.col("fertilizacion") * 2 + 1), jobs.LINEAR)
