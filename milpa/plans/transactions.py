@@ -229,6 +229,12 @@ def sales_period_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.period_summaries(stored(summaries.hourly_summaries(sales), "hourly_summaries"))
 
 
+def period_frequent_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least 1% of the sales of a day, week or month, from stored hourly summaries."""
+    sales = load_transactions(spark, root, ("ts", "product_id"))
+    return summaries.frequent_products(stored(summaries.hourly_products(sales), "hourly_products"))
+
+
 def unusual_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Sales of more than 5 times what the same user spent on average before."""
     return alerts.unusual_purchases(load_transactions(spark, root, ("ts", "user_id", "amount")))

@@ -19,7 +19,7 @@ from tests.conftest import data_root
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (streams.event_pattern_alerts, ops.EVENT_PATTERN_ALERTS_SQL), (jobs.unusual_purchases, ops.UNUSUAL_PURCHASES_SQL),
-    (jobs.fraud_watch, ops.FRAUD_WATCH_SQL)])
+    (jobs.fraud_watch, ops.FRAUD_WATCH_SQL), (jobs.period_frequent_products, summaries.FREQUENT_PRODUCTS_SQL)])
 def test_matches_sql(spark, job, sql, scale):
     root = data_root(scale)
     assert_frames_match(job(spark, root), duckdb_frame(root, sql))
@@ -105,6 +105,19 @@ def test_periods_from_hourly_summaries(spark, scale):
             assert found.mediana is None
 
 
+def test_frequent_products_with_little_memory(spark):
+    """5,000 products in summaries that track 500: none above the share is missed, and counts stay near."""
+    random.seed(6)
+    names = [f"rare_{random.randrange(5000)}" if random.random() < 0.6 else f"hot_{random.randrange(8)}" for _ in range(20_000)]
+    start = dt.datetime(2024, 3, 4)
+    sales = spark.createDataFrame([(name, start + dt.timedelta(minutes=i % 1400)) for i, name in enumerate(names)],
+                                  "product_id string, ts timestamp").repartition(6)
+    found = summaries.frequent_products(summaries.hourly_products(sales, 500), 0.02, 500, {"dia": "day"})
+    got = {r.product_id: r.ventas for r in found.collect()}
+    assert {f"hot_{i}" for i in range(8)} == got.keys()
+    assert all(abs(n - names.count(name)) <= 3.5 / 500 * len(names) for name, n in got.items())
+
+
 def test_summaries_of_an_empty_table(spark):
     empty = read_table(spark, data_root("odd"), "txn_events").limit(0)
     assert summaries.period_summaries(summaries.hourly_summaries(empty)).count() == 0
