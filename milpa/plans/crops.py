@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.operators import crops, modelling, profiling, scenarios
+from milpa.operators import crops, deep_forests, modelling, profiling, scenarios
 from milpa.session import run_folder
 from milpa.sources.sinks import written
 from milpa.sources.tables import CROP_FEATURES, CROP_LABEL, load_plots
@@ -15,6 +15,8 @@ PROFILE_COLUMNS = (*CROP_FEATURES, CROP_LABEL)
 FOREST_TREES = 120
 # Levels of the jobs' trees unless they are told otherwise. Deeper trees fit closer and make a larger model.
 FOREST_DEPTH = 8
+# Smallest leaf of trees without a depth limit. Smaller ones follow the noise of single plots.
+DEEP_LEAF_ROWS = 5
 SPLIT_SEED = 42
 
 
@@ -212,6 +214,28 @@ def forest_yield_study(spark: SparkSession, root: str, depth: int = FOREST_DEPTH
             .select("n_train", F.col("n").alias("n_test"), "r2", "mae", "top_feature"))
 
 
+def deep_forest_study(spark: SparkSession, root: str) -> DataFrame:
+    """The yield forest without a depth limit: fitted, evaluated and used on the plots not yet harvested.
+
+    The forest, the importance of the features and the predicted yields are tables in a run folder.
+    """
+    plots, split = _forest_split(spark, root)
+    out = run_folder(spark, "deep_forest_study")
+    train, test = split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
+    forest = deep_forests.fit_deep_forest(train, CROP_FEATURES, CROP_LABEL, "plot_id", f"{out}/model", FOREST_TREES,
+                                          SPLIT_SEED, DEEP_LEAF_ROWS)
+    ranking = written(deep_forests.deep_importance(forest), f"{out}/importance")
+    # Plots to evaluate and plots to predict are scored together.
+    asked = test.select("plot_id", "season", *CROP_FEATURES, CROP_LABEL).unionByName(
+        crops.with_status(plots, "score").select("plot_id", "season", *CROP_FEATURES, CROP_LABEL))
+    scored = written(deep_forests.predict_deep(forest, asked).select("plot_id", "season", CROP_LABEL, "tch_pred"), f"{out}/predicted")
+    m = modelling.metrics(scored.filter(F.col(CROP_LABEL).isNotNull()), CROP_LABEL)
+    pending = scored.agg(F.count_if(F.col(CROP_LABEL).isNull()).alias("n_pending"))
+    top = ranking.orderBy(F.desc("importancia"), "variable").limit(1).select(F.col("variable").alias("top_feature"))
+    return (train.agg(F.count(F.lit(1)).alias("n_train")).crossJoin(m).crossJoin(pending).crossJoin(top)
+            .select("n_train", F.col("n").alias("n_test"), "n_pending", "r2", "mae", "top_feature"))
+
+
 def feature_importance(spark: SparkSession, root: str, depth: int = FOREST_DEPTH) -> DataFrame:
     """Impurity importance of the six features in the 120-tree yield forest."""
     _, _, model = yield_forest(spark, root, depth=depth)
