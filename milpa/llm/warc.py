@@ -1,9 +1,9 @@
 """Web archives (WARC) written from pages and read back, a chunk at a time.
 
-A record is a row for each chunk of its payload: ``record``, ``number`` and ``data``. The reader passes these
-rows on as they come, with a running digest, and never holds a whole page. Before writing, equal payloads are
-brought together whole and cut into chunks after that, so the largest page must fit into a task's memory.
-A payload that was seen before is not stored again; its record refers to the first one.
+A record is a row for each chunk of its payload: ``record``, ``number`` and ``data``. Pages are cut into such rows as
+they are read from their table, and only chunks are shuffled, sorted and written. The reader passes the rows on as they
+come, with a running digest, and never holds a whole page. A payload that was seen before is not stored again; its record
+refers to the first one.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads (in UTF-8; null is empty), the one with the smallest ``page_id`` is the
     response; where rows repeat that id, one of them is. The others are revisits without data. The chunks of
-    a record follow one another in one partition.
+    a record follow one another in one partition; a chunk may come several times, once from each task that read it.
     """
     payload = F.coalesce("html", F.lit(""))
     known = stored(pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"),
@@ -62,17 +62,28 @@ def page_records(pages: DataFrame) -> DataFrame:
     heads = known.join(first, "digest").select(
         "digest", "url", "payload_bytes", name(F.col("page_id"), F.col("row")).alias("record"),
         F.when(F.col("row") != F.col("first.row"), name(F.col("first.page_id"), F.col("first.row"))).alias("refers_to"))
-    # One copy of each payload; copies are dropped before anything is shuffled.
-    payloads = (pages.select(payload.cast("binary").alias("payload")).groupBy(F.sha1("payload").alias("digest"))
-                .agg(F.any_value("payload").alias("payload")))
-    numbers = F.sequence(F.lit(0).cast("long"), F.floor(F.greatest(F.lit(0), F.col("payload_bytes") - 1) / CHUNK_BYTES))
-    responses = (heads.where("refers_to IS NULL").join(payloads, "digest")
-                 .withColumn("number", F.explode(numbers))
-                 .withColumn("data", F.substring("payload", (F.col("number") * CHUNK_BYTES + 1).cast("int"),
-                                                 F.lit(CHUNK_BYTES))).drop("payload"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.floor(F.greatest(F.lit(0), F.octet_length("payload") - 1) / CHUNK_BYTES))
+    chunks = (pages.select(payload.cast("binary").alias("payload")).select(F.sha1("payload").alias("digest"), "payload")
+              .select("digest", "payload", F.explode(numbers).alias("number"))
+              .select("digest", "number", F.substring("payload", (F.col("number") * CHUNK_BYTES + 1).cast("int"),
+                                                      F.lit(CHUNK_BYTES)).alias("data"))
+              .mapInArrow(_unseen, "digest string, number bigint, data binary"))
+    # A record has to lie in one partition whole, whichever way Spark joins the two.
+    responses = chunks.repartition("digest").join(heads.where("refers_to IS NULL").hint("shuffle_hash"), "digest")
     revisits = heads.where("refers_to IS NOT NULL").select(
         "*", F.lit(0).cast("long").alias("number"), F.lit(None).cast("binary").alias("data"))
-    return responses.unionByName(revisits)
+    return responses.sortWithinPartitions("record", "number").unionByName(revisits)
+
+
+def _unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks without those that the same task has passed on before, so that few copies are shuffled."""
+    seen = set()
+    for batch in batches:
+        new = []
+        for key in zip(batch["digest"].to_pylist(), batch["number"].to_pylist()):
+            new.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(pa.array(new, pa.bool_()))
 
 
 def _head(row: dict) -> bytes:
@@ -104,9 +115,11 @@ def _write(folder: str):
             while row is not None:
                 with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=COMPRESSION, mtime=0) as member:
                     member.write(_head(row))
-                    record = row["record"]
+                    record, number = row["record"], 0
                     while row is not None and row["record"] == record:
-                        member.write(row["data"] or b"")
+                        if row["number"] == number:
+                            member.write(row["data"] or b"")
+                            number += 1
                         row = next(rows, None)
                     member.write(b"\r\n\r\n")
         yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{archive}"]})

@@ -45,5 +45,14 @@ def test_round_trip(spark, tmp_path):
         assert f.readline() == b"WARC/1.1\r\n"
 
 
+def test_copies_read_by_many_tasks_are_one_record(spark, tmp_path):
+    large = "0123456789" * 250_000
+    frame = spark.createDataFrame([(i, "u", large if i % 2 else f"page {i % 6}") for i in range(40)], SCHEMA).repartition(8)
+    chunks = read_archives(write_archives(frame, f"{tmp_path}/archives")).collect()
+    assert len(chunks) == len({(c.record, c.number) for c in chunks})
+    stored = [c for c in chunks if c.record_type == "response"]
+    assert sum(len(c.data) for c in stored) == len(large) + 3 * len("page 0") and sum(c.last for c in chunks) == 40
+
+
 def test_empty_table(spark, tmp_path):
     assert read_archives(write_archives(spark.createDataFrame([], SCHEMA), f"{tmp_path}/none")).count() == 0
