@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milpa.operators.components import connected_components
 from milpa.sources.sinks import stored
 
+# Columns of a cell in which runs are compared.
+CELL_COLUMNS = 64
+
+
+def _cell(column: Column) -> Column:
+    return F.floor(column / CELL_COLUMNS)
+
 
 def vegetation_patches(veg_pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     """One row per patch of vegetated pixels that share edges: place, size, area, mean NDVI and centre.
@@ -18,19 +25,22 @@ def vegetation_patches(veg_pixels: DataFrame, scenes: DataFrame) -> DataFrame:
     """
     pixels = veg_pixels.filter("vegetated").select("scene_id", "px_row", "px_col", "ndvi")
     along = Window.partitionBy("scene_id", "px_row").orderBy("px_col")
-    marked = stored(pixels.withColumn("_run", F.col("px_col") - F.row_number().over(along)), "vegetation_patches")
+    marked = pixels.withColumn("_run", F.col("px_col") - F.row_number().over(along))
     runs = stored(
         marked.groupBy("scene_id", "px_row", "_run")
         .agg(F.min("px_col").alias("start"), F.count(F.lit(1)).alias("n"), F.sum("ndvi").alias("ndvi"),
              F.sum(F.col("px_col").cast("bigint")).alias("cols"))
         .withColumn("id", F.monotonically_increasing_id()), "vegetation_patches")
-    placed = marked.select("scene_id", "px_row", "px_col", "_run").join(
-        runs.select("scene_id", "px_row", "_run", "id", "start"), ["scene_id", "px_row", "_run"])
-    above = placed.select("scene_id", (F.col("px_row") + 1).alias("px_row"), "px_col", F.col("id").alias("b"),
-                          F.col("start").alias("_start"))
-    # Two runs overlap from the column on where the later of them starts.
-    links = (placed.join(above, ["scene_id", "px_row", "px_col"])
-             .filter(F.col("px_col") == F.greatest("start", "_start")).select(F.col("id").alias("a"), "b"))
+    # Runs of neighbouring rows meet in cells of a few columns, and are linked in the one where their overlap starts.
+    last = F.col("start") + F.col("n") - 1
+    placed = runs.select("scene_id", "px_row", "id", "start", last.alias("end"), F.explode(
+        F.sequence(_cell(F.col("start")), _cell(last))).alias("cell"))
+    above = placed.select("scene_id", (F.col("px_row") + 1).alias("px_row"), "cell", F.col("id").alias("b"),
+                          F.col("start").alias("_start"), F.col("end").alias("_end"))
+    first_shared = F.greatest("start", "_start")
+    links = (placed.join(above, ["scene_id", "px_row", "cell"])
+             .filter((first_shared <= F.least("end", "_end")) & (F.col("cell") == _cell(first_shared)))
+             .select(F.col("id").alias("a"), "b"))
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
     first = F.min(F.struct("px_row", "start"))
     patches = (runs.join(roots, "id", "left").groupBy("scene_id", F.coalesce("root", "id").alias("_patch"))
