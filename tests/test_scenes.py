@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,3 +210,16 @@ def test_a_long_winding_patch_is_one(spark):
     scenes = spark.createDataFrame([(1, [0.0, 2.0, 0.0, 0.0, 0.0, -2.0])], "scene_id bigint, transform array<double>")
     found = jobs.patches.vegetation_patches(veg, scenes).collect()
     assert sorted(r.pixels for r in found) == [1, len(cells) - 1]
+
+
+@pytest.mark.parametrize("density", [0.5, 0.98])
+def test_patches_of_wide_runs(spark, density):
+    """Runs of a few and of hundreds of columns, in two scenes that differ in nothing but their number."""
+    rng = random.Random(7)
+    cells = {(r, c) for r in range(12) for c in range(500) if rng.random() < density and (r % 4 or c % 170 == 0)}
+    veg = spark.createDataFrame([(s, r, c, 0.5, True) for s in (1, 2) for r, c in cells],
+                                "scene_id bigint, px_row int, px_col int, ndvi double, vegetated boolean")
+    scenes = spark.createDataFrame([(s, [0.0, 2.0, 0.0, 0.0, 0.0, -2.0]) for s in (1, 2)], "scene_id bigint, transform array<double>")
+    found = jobs.patches.vegetation_patches(veg, scenes).collect()
+    expected = sorted((s, *min(patch), len(patch)) for s in (1, 2) for patch in flood(set(cells)))
+    assert sorted((r.scene_id, r.first_row, r.first_col, r.pixels) for r in found) == expected
