@@ -99,9 +99,17 @@ def test_best_scenario_under_known_model(spark):
     assert (best.fertilizacion, best.horas_sol, best.costo) == (280.0, 6.0, 740.0)
 
 
-def test_profit_pivot_shape(spark):
-    rows = jobs.profit_pivot(spark, data_root("sf0.01")).collect()
+def test_profit_pivot_holds_the_feasible_scenarios(spark):
+    root = data_root("sf0.01")
+    rows = jobs.profit_pivot(spark, root).collect()
     assert len(rows) == 17 and len(rows[0]) == 18
+    feasible = jobs.feasible_scenarios(spark, root).collect()
+    levels = {r.horas_sol for r in jobs.scenario_grid(spark, root).collect()}
+    place = {level: i for i, level in enumerate(sorted(levels), 1)}
+    cells = {(r[0], i): r[i] for r in rows for i in range(1, 18) if r[i] is not None}
+    expected = {(r.fertilizacion, place[r.horas_sol]): r.beneficio for r in feasible}
+    assert expected and cells.keys() == expected.keys()
+    assert all(math.isclose(cells[k], expected[k], rel_tol=1e-9) for k in cells)
 
 
 def test_approximate_split_needs_no_shuffle(spark):
