@@ -89,40 +89,6 @@ def kpis(tx: DataFrame) -> DataFrame:
                     "min_transaction", "max_transaction", "periodo_inicio", "periodo_fin"))
 
 
-def related_products(tx: DataFrame, k: int = 5) -> DataFrame:
-    """For each product, the ``k`` others with the most similar buyers.
-
-    ``similitud`` is the number of users who bought both over those who bought either. Each user's
-    products are paired once, so the work grows with what users buy, not with all pairs of products.
-    """
-    buyers = tx.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "user_id", "product_id").distinct()
-    sizes = buyers.groupBy("product_id").agg(F.count(F.lit(1)).alias("_buyers"))
-    other = buyers.withColumnRenamed("product_id", "relacionado")
-    common = (buyers.join(other, "user_id").filter(F.col("product_id") < F.col("relacionado"))
-              .groupBy("product_id", "relacionado").agg(F.count(F.lit(1)).alias("compradores_comunes")))
-    order = Window.partitionBy("product_id").orderBy(
-        F.desc("similitud"), F.desc("compradores_comunes"), "relacionado")
-    return (product_similarity(common, sizes)
-            .withColumn("posicion", F.row_number().over(order)).filter(F.col("posicion") <= k)
-            .select("product_id", "posicion", "relacionado", "compradores_comunes", "similitud"))
-
-
-def product_similarity(common: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``similitud`` of products in both directions: buyers they have in common over those of either.
-
-    ``common(product_id, relacionado, compradores_comunes)`` has each pair once; ``sizes(product_id, _buyers)`` counts
-    the buyers of each product.
-    """
-    pairs = (common.join(sizes, "product_id")
-             .join(sizes.select(F.col("product_id").alias("relacionado"), F.col("_buyers").alias("_others")), "relacionado")
-             .withColumn("similitud", F.col("compradores_comunes")
-                         / (F.col("_buyers") + F.col("_others") - F.col("compradores_comunes"))))
-    sides = F.array(F.struct(F.col("product_id").alias("product_id"), F.col("relacionado").alias("relacionado")),
-                    F.struct(F.col("relacionado").alias("product_id"), F.col("product_id").alias("relacionado")))
-    return pairs.select(F.inline(sides), "compradores_comunes", "similitud")
-
-
 def daily_run(ts: str) -> Column:
     """The run that reports the day of ``ts``, named by the midnight that ends it."""
     return F.date_format(F.date_add(F.to_date(ts), 1), "yyyyMMdd_HHmmss")

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milpa.operators import alerts, profiling, summaries, transactions as tx_ops, windows
+from milpa.operators import alerts, profiling, related, summaries, transactions as tx_ops, windows
 from milpa.session import checkpoint_root, run_folder
 from milpa.sources.sinks import CSV, csv_rows, read_csv, stored, write_results, written
 from milpa.sources.tables import load_landed, load_transactions, normalise_transactions, read_table
@@ -186,7 +186,7 @@ def transaction_report(spark: SparkSession, root: str, base: str | None = None,
 
 def related_products(spark: SparkSession, root: str) -> DataFrame:
     """The 5 products whose buyers overlap most with those of each product."""
-    return tx_ops.related_products(load_transactions(spark, root, ("user_id", "product_id")), 5)
+    return related.related_products(load_transactions(spark, root, ("user_id", "product_id")), 5)
 
 
 RUN_ROWS = "item string, num_transacciones bigint, total double"

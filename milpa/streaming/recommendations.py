@@ -11,11 +11,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milpa.operators.transactions import product_similarity
+from milpa.operators.related import similarity
 from milpa.streaming.ingest import write_batch
 from milpa.streaming.layers import LayeredTable, Versions, newest_version, read_layers
 
 
+def product_similarity(common: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``similitud`` of products in both directions: buyers they have in common over those of either.
+
+    ``common(product_id, relacionado, compradores_comunes)`` has each pair once; ``sizes(product_id, _buyers)`` counts
+    the buyers of each product.
+    """
+    pairs = (common.join(sizes, "product_id")
+             .join(sizes.select(F.col("product_id").alias("relacionado"), F.col("_buyers").alias("_others")), "relacionado")
+             .withColumn("similitud", similarity(F.col("compradores_comunes"), F.col("_buyers"), F.col("_others"))))
+    sides = F.array(F.struct(F.col("product_id").alias("product_id"), F.col("relacionado").alias("relacionado")),
+                    F.struct(F.col("relacionado").alias("product_id"), F.col("product_id").alias("relacionado")))
+    return pairs.select(F.inline(sides), "compradores_comunes", "similitud")
+
+
 def recommended(bought: DataFrame, similar: DataFrame, k: int = 5) -> DataFrame:
     """For each user in ``bought(user_id, product_id)``, the ``k`` products most similar to one they have.
 

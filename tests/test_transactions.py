@@ -1,11 +1,12 @@
 import datetime as dt
 import glob
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from milpa.operators import transactions as ops
-from milpa.operators import windows
+from milpa.operators import related, windows
 from milpa.plans import transactions as jobs
 from milpa.sources.tables import normalise_transactions
 from tests.compare import assert_frames_match, duckdb_frame
@@ -218,6 +219,16 @@ def test_related_products(spark):
     assert sorted(map(tuple, jobs.related_products(spark, root).collect())) == plain_related(rows)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_related_products_of_users_with_many_products(spark, seed):
+    random = np.random.default_rng(seed)
+    # Two users buy nearly everything, a few buy much, and many products have no other buyer.
+    rows = {(f"u{u}", f"p{p}") for u, share in enumerate([0.95, 0.9, 0.5, 0.4, 0.3] + [0.03] * 60)
+            for p in range(120) if random.random() < share and (u < 5 or p < 70)}
+    tx = spark.createDataFrame([*rows, *list(rows)[:50], (None, "p1"), ("u1", None)], "user_id string, product_id string")
+    assert sorted(map(tuple, related.related_products(tx, 5, many=6).collect())) == plain_related(rows)
+
+
 def test_daily_reports_replace_their_own_run_only(spark, scratch_dir):
     tx = jobs.transactions_scan(spark, data_root("odd"))
     whole = sorted(map(str, jobs.save_daily_reports(tx, scratch_dir).collect()))
