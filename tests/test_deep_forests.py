@@ -80,6 +80,22 @@ def test_samples_are_poisson_draws(spark):
     assert abs(mean - 1) < 0.03 and abs(variance - 1) < 0.05 and abs(none - math.exp(-1)) < 0.01
 
 
+def test_no_stored_table_repeats_the_rows_for_each_tree(spark, scratch_dir, monkeypatch):
+    rng, sizes, stored = random.Random(5), [], deep_forests.stored
+    frame = spark.createDataFrame([(i, rng.random(), rng.random(), rng.gauss(80, 9)) for i in range(2000)], SCHEMA)
+
+    def counted(table, job):
+        found = stored(table, job)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(deep_forests, "stored", counted)
+    forest = deep_forests.fit_deep_forest(frame, FEATURES, "tch", "id", scratch_dir, trees=5, node_rows=300)
+    assert forest.splits.select("tree").distinct().count() == 5
+    assert deep_forests.predict_deep(forest, frame, node_rows=300).where("tch_pred IS NOT NULL").count() == 2000
+    assert max(sizes) == 2000
+
+
 def test_at_least_as_accurate_as_trees_of_limited_depth(spark, scratch_dir):
     _, split, limited = jobs.yield_forest(spark, data_root("sf0.1"), trees=30)
     train, test = split.filter("NOT is_test"), split.filter("is_test")
