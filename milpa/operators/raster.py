@@ -12,14 +12,20 @@ infrared, ``band_6`` the alpha mask (255 valid, 0 no-data).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milpa.session import parallelism
+
 BANDS = tuple(f"band_{i}" for i in range(1, 7))
 RED, GREEN, BLUE, NIR, ALPHA = "band_3", "band_2", "band_1", "band_5", "band_6"
 TILE = 64
+# Pixels among which one task looks for repeats (less than 200 MB), and the fewest worth a task of their own.
+TASK_PIXELS = 500_000
+MIN_TASK_PIXELS = 50_000
 VEG_THRESHOLD = 0.3
 # NDVI land-cover classes of the report legend, each (low, high]: name and upper bound.
 NDVI_CLASSES = (
@@ -42,15 +48,24 @@ def tile_columns() -> list:
             F.floor(F.col("px_col") / TILE).cast("int").alias("block_col")]
 
 
+def by_tile(px: DataFrame) -> DataFrame:
+    """``px`` with its tiles, each whole in one partition.
+
+    The partitions are as many as the pixels need. Left to itself, Spark sizes them by their compressed bytes, and scenes
+    compress so well that a task would get tens of millions of pixels.
+    """
+    n = px.count()
+    parts = max(1, min(parallelism(px.sparkSession), n // MIN_TASK_PIXELS), math.ceil(n / TASK_PIXELS))
+    return px.select("*", *tile_columns()).repartition(parts, "scene_id", "block_row", "block_col")
+
+
 def distinct_pixels(px: DataFrame) -> DataFrame:
     """One row per ``(scene_id, px_row, px_col)``; repeated pixels are identical copies.
 
     The shuffle is keyed by tile, so per-tile work that follows (the overview grid) needs no further
     exchange, and a large scene is split into many tiles across tasks.
     """
-    tiled = px.select("*", *tile_columns())
-    return (tiled.repartition("scene_id", "block_row", "block_col")
-            .dropDuplicates(["scene_id", "block_row", "block_col", "px_row", "px_col"]))
+    return by_tile(px).dropDuplicates(["scene_id", "block_row", "block_col", "px_row", "px_col"])
 
 
 def ndvi_column(nir: str = NIR, red: str = RED):
@@ -241,7 +256,7 @@ def cover_ranking(cover: DataFrame, stats: DataFrame, scenes: DataFrame) -> Data
 
 def quality_report(px: DataFrame) -> DataFrame:
     """Per scene: stored rows, distinct pixels, repeats, gaps, dropouts, saturation and no-data."""
-    per_pixel = (px.select("*", *tile_columns())
+    per_pixel = (by_tile(px)
                  .groupBy("scene_id", "block_row", "block_col", "px_row", "px_col")
                  .agg(F.count(F.lit(1)).alias("_copies"),
                       F.max(F.greatest(*[F.col(b).isNull() for b in BANDS])).alias("_null_band"),

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +61,23 @@ def test_repeated_pixels_collapse(spark):
     assert raster.distinct_pixels(_px(spark, rows)).count() == 2
 
 
+# What has to find repeated pixels first.
+BY_TILE = [
+    jobs.vegetation_cover_valid_only,
+    jobs.pixel_quality_check,
+]
+
+
+@pytest.mark.parametrize("job", BY_TILE, ids=lambda job: job.__name__)
+def test_more_pixels_make_more_tasks_not_larger_ones(spark, monkeypatch, job):
+    root = data_root("sf0.001")
+    monkeypatch.setattr(raster, "TASK_PIXELS", 500)
+    parts = math.ceil(jobs.load_pixels(spark, root).count() / 500)
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    # Spark doesn't merge partitions whose number was asked for.
+    assert parts > 8 and re.search(rf"block_col#\d+, {parts}\), REPARTITION_BY_NUM", plan)
+
+
 def test_summary_round_trip(spark):
     root = data_root("sf0.01")
     written = jobs.build_summaries(jobs.scene_figures(jobs._pixels(spark, root)), jobs.load_scenes(spark, root))
