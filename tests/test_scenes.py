@@ -65,6 +65,7 @@ def test_repeated_pixels_collapse(spark):
 BY_TILE = [
     jobs.vegetation_cover_valid_only,
     jobs.pixel_quality_check,
+    jobs.ndvi_classes,
 ]
 
 
