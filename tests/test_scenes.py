@@ -66,6 +66,7 @@ BY_TILE = [
     jobs.vegetation_cover_valid_only,
     jobs.pixel_quality_check,
     jobs.ndvi_classes,
+    jobs.ndvi_statistics,
 ]
 
 
