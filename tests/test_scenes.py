@@ -67,6 +67,7 @@ BY_TILE = [
     jobs.pixel_quality_check,
     jobs.ndvi_classes,
     jobs.ndvi_statistics,
+    jobs.vegetation_cover,
 ]
 
 
