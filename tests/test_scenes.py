@@ -68,6 +68,7 @@ BY_TILE = [
     jobs.ndvi_classes,
     jobs.ndvi_statistics,
     jobs.vegetation_cover,
+    jobs.scene_cover_ranking,
 ]
 
 
