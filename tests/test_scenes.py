@@ -69,6 +69,7 @@ BY_TILE = [
     jobs.ndvi_statistics,
     jobs.vegetation_cover,
     jobs.scene_cover_ranking,
+    jobs.scene_interpretation,
 ]
 
 
