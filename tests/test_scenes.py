@@ -70,6 +70,7 @@ BY_TILE = [
     jobs.vegetation_cover,
     jobs.scene_cover_ranking,
     jobs.scene_interpretation,
+    jobs.ndvi_per_pixel,
 ]
 
 
