@@ -71,6 +71,7 @@ BY_TILE = [
     jobs.scene_cover_ranking,
     jobs.scene_interpretation,
     jobs.ndvi_per_pixel,
+    jobs.ndvi_quantiles_approx,
 ]
 
 
