@@ -72,6 +72,7 @@ BY_TILE = [
     jobs.scene_interpretation,
     jobs.ndvi_per_pixel,
     jobs.ndvi_quantiles_approx,
+    jobs.vegetation_mask,
 ]
 
 
