@@ -73,6 +73,7 @@ BY_TILE = [
     jobs.ndvi_per_pixel,
     jobs.ndvi_quantiles_approx,
     jobs.vegetation_mask,
+    jobs._veg,
 ]
 
 
