@@ -74,6 +74,7 @@ BY_TILE = [
     jobs.ndvi_quantiles_approx,
     jobs.vegetation_mask,
     jobs._veg,
+    jobs.ndvi_overview_grid,
 ]
 
 
