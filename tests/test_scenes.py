@@ -75,6 +75,7 @@ BY_TILE = [
     jobs.vegetation_mask,
     jobs._veg,
     jobs.ndvi_overview_grid,
+    jobs.rgb_composite,
 ]
 
 
