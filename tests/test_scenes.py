@@ -76,6 +76,7 @@ BY_TILE = [
     jobs._veg,
     jobs.ndvi_overview_grid,
     jobs.rgb_composite,
+    jobs.scene_metadata,
 ]
 
 
