@@ -77,6 +77,7 @@ BY_TILE = [
     jobs.ndvi_overview_grid,
     jobs.rgb_composite,
     jobs.scene_metadata,
+    jobs.band_statistics,
 ]
 
 
