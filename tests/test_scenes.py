@@ -78,6 +78,7 @@ BY_TILE = [
     jobs.rgb_composite,
     jobs.scene_metadata,
     jobs.band_statistics,
+    jobs.band_statistics_valid_only,
 ]
 
 
