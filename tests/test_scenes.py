@@ -61,6 +61,10 @@ def test_repeated_pixels_collapse(spark):
     assert raster.distinct_pixels(_px(spark, rows)).count() == 2
 
 
+def summaries(spark, root):
+    return jobs.build_summaries(jobs.scene_figures(jobs._pixels(spark, root)), jobs.load_scenes(spark, root))
+
+
 # What has to find repeated pixels first.
 BY_TILE = [
     jobs.vegetation_cover_valid_only,
@@ -79,6 +83,7 @@ BY_TILE = [
     jobs.scene_metadata,
     jobs.band_statistics,
     jobs.band_statistics_valid_only,
+    summaries,
 ]
 
 
