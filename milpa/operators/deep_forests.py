@@ -208,10 +208,12 @@ def _grown(x: np.ndarray, y: np.ndarray, w: np.ndarray, leaf: int = 1) -> dict[s
     columns = [np.ascontiguousarray(column) for column in x.T]
     # For each feature, the rows in the order of their nodes and, within a node, of the feature. Sorted once, then only parted.
     orders = [np.argsort(column, kind="stable") for column in columns]
+    # The last order is that of the rows as given.
+    orders.append(np.arange(len(y)))
     levels, sizes, below = [], np.array([len(y)]), 1
     while len(sizes):
         count, starts = len(sizes), np.cumsum(sizes) - sizes
-        at, rows = np.repeat(np.arange(count), sizes), orders[0]
+        at, rows = np.repeat(np.arange(count), sizes), orders[-1]
         weight = np.add.reduceat(w[rows], starts)
         value = np.add.reduceat(w[rows] * y[rows], starts) / weight
         varied = np.minimum.reduceat(y[rows], starts) < np.maximum.reduceat(y[rows], starts)
@@ -221,7 +223,7 @@ def _grown(x: np.ndarray, y: np.ndarray, w: np.ndarray, leaf: int = 1) -> dict[s
         off = np.zeros(len(y))
         off[rows] = w[rows] * (y[rows] - value[at])
         inner = (at[:-1] == at[1:]) & varied[at[:-1]]
-        for j, order in enumerate(orders):
+        for j, order in enumerate(orders[:-1]):
             v = columns[j][order]
             cut = np.flatnonzero(inner & (v[:-1] < v[1:]))
             node = at[cut]
