@@ -8,14 +8,17 @@ broadcast as well. Scoring runs once over the whole grid.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milpa.functions.columns import linspace
-from milpa.operators.modelling import predict
+from milpa.operators.modelling import LinearModel, predict
 
 # Default decision axes: 17 fertiliser levels (120-280 kg/ha) and 17 sun-hour levels (6-11 h).
 DEFAULT_AXES = {"fertilizacion": (120.0, 280.0, 17), "horas_sol": (6.0, 11.0, 17)}
@@ -23,6 +26,8 @@ DEFAULT_AXES = {"fertilizacion": (120.0, 280.0, 17), "horas_sol": (6.0, 11.0, 17
 DEFAULT_UNIT_COSTS = {"fertilizacion": 2.0, "horas_sol": 30.0}
 DEFAULT_PRICE = 35.0
 DEFAULT_BUDGET = 1100.0
+# Plots that go through the trees of a forest together.
+PLOTS_AT_ONCE = 100_000
 
 
 def medians_row(baseline: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -148,11 +153,72 @@ def sensitivity(model, baseline: DataFrame, features: Sequence[str], steps: int
             .select("variable", "step", "value", "tch_pred", "efecto"))
 
 
+def _trees(model) -> list:
+    """The trees of a fitted forest: a split is (feature, threshold, side up to it, side above it), a leaf its value."""
+    def nested(nodes: Iterator):
+        node = next(nodes)
+        return (*node, nested(nodes), nested(nodes)) if isinstance(node, tuple) else node
+
+    trees = []
+    for line in map(str.strip, model.stages[-1].toDebugString.splitlines()):
+        if line.startswith("Tree "):
+            trees.append([])
+        elif split := re.match(r"If \(feature (\d+) <= (\S+)\)", line):
+            trees[-1].append((int(split[1]), float(split[2])))
+        elif line.startswith("Predict: "):
+            trees[-1].append(float(line.removeprefix("Predict: ")))
+    return [nested(iter(nodes)) for nodes in trees]
+
+
+def _grid_sums(trees: list, levels: dict[int, np.ndarray], axes: Sequence[str]):
+    """Each task's sum of mean predictions for every point of a grid; ``levels`` has the points' values by feature.
+
+    A plot and the whole grid go through a tree together and part only where it splits an axis, not once for each point.
+    """
+    def walk(node, x, rows, points, sums):
+        if not isinstance(node, tuple):
+            sums[points] += len(rows) * node
+            return
+        feature, threshold, *sides = node
+        if feature in levels:
+            low = levels[feature][points] <= threshold
+            parts = (rows, points[low]), (rows, points[~low])
+        else:
+            low = x[feature][rows] <= threshold
+            parts = (rows[low], points), (rows[~low], points)
+        for side, (some, where) in zip(sides, parts):
+            if len(some) and len(where):
+                walk(side, x, some, where, sums)
+
+    def add(batches):
+        size = len(next(iter(levels.values())))
+        sums, n, held = np.zeros(size), 0, []
+
+        def through():
+            x = np.concatenate(held, axis=1)
+            for tree in trees:
+                walk(tree, x, np.arange(x.shape[1]), np.arange(size), sums)
+            held.clear()
+
+        for batch in batches:
+            held.append(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+            n += batch.num_rows
+            if sum(x.shape[1] for x in held) >= PLOTS_AT_ONCE:
+                through()
+        if held:
+            through()
+        if n:
+            yield pa.RecordBatch.from_pydict(dict(zip(axes, levels.values())) | {
+                "_sum": sums / len(trees), "_n": np.full(size, n)})
+
+    return add
+
+
 def partial_dependence(model, plots: DataFrame, baseline: DataFrame,
                        axes: Sequence[str] = ("fertilizacion", "horas_sol"), steps: int = 10) -> DataFrame:
     """Mean prediction over all ``plots`` with ``axes`` set to grid values (observed min to max).
 
-    The grid has ``steps ** len(axes)`` points and is broadcast; every plot is scored once per point.
+    The grid has ``steps ** len(axes)`` points. ``plots`` has the features of the model, in its order.
     """
     spark = plots.sparkSession
     grid = None
@@ -163,6 +229,13 @@ def partial_dependence(model, plots: DataFrame, baseline: DataFrame,
                  .select(F.when(F.col("id") == steps - 1, F.col("_hi"))
                          .otherwise(F.col("id").cast("double") * delta + F.col("_lo")).alias(a)))
         grid = level if grid is None else grid.crossJoin(level)
+    if not isinstance(model, LinearModel):
+        points = grid.collect()
+        levels = {plots.columns.index(a): np.array([p[a] for p in points], float) for a in axes}
+        schema = ", ".join(f"{a} double" for a in axes) + ", _sum double, _n long"
+        features = plots.select(*[F.col(c).cast("double") for c in plots.columns])
+        return (features.mapInArrow(_grid_sums(_trees(model), levels, axes), schema).groupBy(*axes)
+                .agg((F.sum("_sum") / F.sum("_n")).alias("pd_tch")).orderBy(*axes))
     rows = plots.drop(*axes).crossJoin(F.broadcast(grid))
     return (predict(model, rows, "_pred").groupBy(*axes).agg(F.avg("_pred").alias("pd_tch"))
             .orderBy(*axes))

@@ -47,6 +47,20 @@ def test_partial_dependence_in_label_range(spark):
     assert len(pd_rows) == 100 and all(lo <= r.pd_tch <= hi for r in pd_rows)
 
 
+def test_partial_dependence_is_the_mean_of_all_predictions(spark, monkeypatch):
+    plots, _, model = jobs.yield_forest(spark, data_root("sf0.001"), trees=7, depth=5)
+    complete = plots.dropna(subset=list(CROP_FEATURES)).select(*CROP_FEATURES)
+    axes = ("fertilizacion", "horas_sol")
+    # Scoring each plot once for each point is what takes too long with many plots.
+    monkeypatch.setattr(scenarios, "predict", None)
+    found = scenarios.partial_dependence(model, complete, profiling.ranges(complete, axes), axes, 4).collect()
+    assert len(found) == 16
+    grid = spark.createDataFrame([tuple(r[:2]) for r in found], "fertilizacion double, horas_sol double")
+    scored = modelling.predict(model, complete.drop(*axes).crossJoin(grid)).groupBy(*axes).agg(F.avg("tch_pred")).collect()
+    expected = {tuple(r[:2]): r[2] for r in scored}
+    assert all(math.isclose(r.pd_tch, expected[r[0], r[1]], rel_tol=1e-9) for r in found)
+
+
 def test_forest_depends_on_its_rows_only(spark):
     _, split = jobs._forest_split(spark, data_root("sf0.1"))
     train = split.filter(~F.col("is_test"))
