@@ -170,14 +170,14 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "tch", tr
                max_depth: int = 8, seed: int = 42) -> PipelineModel:
     """A bagged regression forest that considers every feature at each split.
 
-    The training rows are cached for the fit, which makes many passes over them.
+    The training rows are cached for the fit, which makes many passes over them. The node that a row has reached in each
+    tree is not: it is quickly found again, while a table of them is larger than the rows and written anew for each level.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
                                    numTrees=int(trees), maxDepth=int(max_depth), seed=int(seed),
                                    featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-                                   maxMemoryInMB=_split_statistics_mb(train.sparkSession), cacheNodeIds=True,
-                                   checkpointInterval=10)
+                                   maxMemoryInMB=_split_statistics_mb(train.sparkSession), cacheNodeIds=False)
     features, rows = select_features(train, label, features)
     columns, rows = rows.columns, rows.dropna()
     # Bootstrap samples are drawn by partition and place in it. Both follow from the rows alone, so the

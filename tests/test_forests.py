@@ -61,6 +61,11 @@ def test_partial_dependence_is_the_mean_of_all_predictions(spark, monkeypatch):
     assert all(math.isclose(r.pd_tch, expected[r[0], r[1]], rel_tol=1e-9) for r in found)
 
 
+def test_fitting_keeps_no_table_of_reached_nodes(spark):
+    _, _, model = jobs.yield_forest(spark, data_root("sf0.001"), trees=2, depth=2)
+    assert not model.stages[-1].getCacheNodeIds()
+
+
 def test_forest_depends_on_its_rows_only(spark):
     _, split = jobs._forest_split(spark, data_root("sf0.1"))
     train = split.filter(~F.col("is_test"))
