@@ -27,8 +27,9 @@ LINEAR_FEATURES = ("lluvia_mm", "fertilizacion", "horas_sol")
 _SPLIT_BUCKET_BITS = 16
 # Training rows per partition for forests (six doubles and a label: tens of megabytes).
 _FOREST_ROWS_PER_PARTITION = 200_000
-# Smaller inputs are still spread over up to so many partitions, none of fewer rows than this.
-_FOREST_MIN_PARTITIONS = 64
+# Smaller inputs are still spread over up to so many partitions, none of fewer rows than this. Each partition sends
+# statistics of every node of every tree, so more of them cost more to shuffle than they save.
+_FOREST_MIN_PARTITIONS = 24
 _FOREST_MIN_ROWS_PER_PARTITION = 2_000
 
 
